@@ -5,7 +5,7 @@ VARIANT so that a JSON number can be told apart from a quoted one, which
 typed parsing would silently convert.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermalert.functions import timeparse
@@ -40,71 +40,130 @@ def variant_double(v: Column) -> Column:
     return F.when(_is_number(_kind(v)), F.try_variant_get(v, "$", "double"))
 
 
-def variant_text(v: Column) -> Column:
-    """A JSON string unchanged, or a JSON number as its text; null otherwise."""
-    kind = _kind(v)
-    return F.when((kind == "STRING") | _is_number(kind), F.try_variant_get(v, "$", "string"))
+def _once(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add ``expr`` as column ``name``, evaluated exactly once per row.
 
-
-def variant_string(v: Column) -> Column:
-    """A JSON string unchanged; null for any other JSON value."""
-    return F.when(_kind(v) == "STRING", F.try_variant_get(v, "$", "string"))
+    The expression is produced by a generator (``inline`` of a one-element
+    array).  Many later expressions refer to it, and a filter on any of them
+    would otherwise be pushed below and inline a copy of ``expr`` per
+    reference; the optimizer never pushes predicates on generated columns
+    below the generator.
+    """
+    return df.select("*", F.inline(F.array(F.struct(expr.alias(name)))))
 
 
-def _parse_object(text: Column, fields: str) -> tuple[Column, Column]:
-    parsed = F.from_json(text, f"{fields}, {_CORRUPT} STRING", _PARSE_OPTIONS)
-    is_object = parsed.isNotNull() & parsed[_CORRUPT].isNull()
-    return parsed, is_object
+def _parsed(df: DataFrame, value: str, fields: str) -> DataFrame:
+    """Parse the payload once into ``_p`` and flag whether it was one JSON object."""
+    parsed = _once(
+        df, "_p", F.from_json(payload_text(F.col(value)), f"{fields}, {_CORRUPT} STRING", _PARSE_OPTIONS)
+    )
+    is_object = F.coalesce(F.col("_p").isNotNull() & F.col(f"_p.{_CORRUPT}").isNull(), F.lit(False))
+    return parsed.withColumn("is_object", is_object)
 
 
-def _if_object(is_object: Column, field: Column) -> Column:
-    return F.when(is_object, field)
+def with_reading_fields(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add the decoded reading fields of the binary payload ``value``.
 
+    Adds ``sensor_id``, ``timestamp``, ``temperature``, ``humidity`` and
+    ``is_object``; ``is_object`` is false for a null payload, invalid UTF-8
+    and text that is not one JSON object, and all four fields are then null.
+    """
+    p = _parsed(df, value, _READING_FIELDS)
+    kinds = _once(
+        p,
+        "_k",
+        F.struct(
+            _kind(F.col("_p.sensor_id")).alias("sensor_id"),
+            _kind(F.col("_p.timestamp")).alias("timestamp"),
+            _kind(F.col("_p.temperature")).alias("temperature"),
+            _kind(F.col("_p.humidity")).alias("humidity"),
+        ),
+    )
+    def k(name: str) -> Column:
+        return F.col(f"_k.{name}")
 
-def decode_reading(value: Column) -> Column:
-    """Decode a binary reading payload into ``struct<sensor_id, timestamp,
-    temperature, humidity, is_object>``.
+    def v(name: str) -> Column:
+        return F.col(f"_p.{name}")
 
-    ``is_object`` is false for a null payload, invalid UTF-8 and text that is
-    not one JSON object; all four fields are then null.
-    """
-    parsed, is_object = _parse_object(payload_text(value), _READING_FIELDS)
-    ts = parsed["timestamp"]
-    ts_kind = _kind(ts)
     timestamp = F.when(
-        ts_kind == "STRING", timeparse.parse_reading_time(F.try_variant_get(ts, "$", "string"))
+        k("timestamp") == "STRING",
+        timeparse.parse_reading_time(F.try_variant_get(v("timestamp"), "$", "string")),
     ).when(
-        ts_kind == "BIGINT", timeparse.epoch_seconds_time(F.try_variant_get(ts, "$", "bigint"))
+        k("timestamp") == "BIGINT",
+        timeparse.epoch_seconds_time(F.try_variant_get(v("timestamp"), "$", "bigint")),
     )
-    return F.struct(
-        _if_object(is_object, variant_text(parsed["sensor_id"])).alias("sensor_id"),
-        _if_object(is_object, timestamp).alias("timestamp"),
-        _if_object(is_object, variant_double(parsed["temperature"])).alias("temperature"),
-        _if_object(is_object, variant_double(parsed["humidity"])).alias("humidity"),
-        F.coalesce(is_object, F.lit(False)).alias("is_object"),
+    sensor_id = F.when(
+        (k("sensor_id") == "STRING") | _is_number(k("sensor_id")),
+        F.try_variant_get(v("sensor_id"), "$", "string"),
+    )
+    def measure(name: str) -> Column:
+        return F.when(_is_number(k(name)), F.try_variant_get(v(name), "$", "double"))
+
+    obj = F.col("is_object")
+    return kinds.select(
+        *[c for c in df.columns],
+        F.when(obj, sensor_id).alias("sensor_id"),
+        F.when(obj, timestamp).alias("timestamp"),
+        F.when(obj, measure("temperature")).alias("temperature"),
+        F.when(obj, measure("humidity")).alias("humidity"),
+        obj,
     )
 
 
-def decode_alert(value: Column) -> Column:
-    """Decode a binary alert payload into ``struct<window_start, window_end,
-    t_avg, h_avg, code, message, is_object>``."""
-    parsed, is_object = _parse_object(payload_text(value), _ALERT_FIELDS)
-    window = parsed["window"]
-    window_is_object = _kind(window).startswith("OBJECT")
+def with_alert_fields(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add the decoded alert fields of the binary payload ``value``.
+
+    Adds ``window_start``, ``window_end``, ``t_avg``, ``h_avg``, ``code``,
+    ``message`` and ``is_object``.
+    """
+    p = _parsed(df, value, _ALERT_FIELDS)
+    parts = _once(
+        p,
+        "_w",
+        F.struct(
+            _kind(F.col("_p.window")).alias("kind"),
+            F.try_variant_get(F.col("_p.window"), "$.start", "variant").alias("start"),
+            F.try_variant_get(F.col("_p.window"), "$.end", "variant").alias("end"),
+        ),
+    )
+    kinds = _once(
+        parts,
+        "_k",
+        F.struct(
+            _kind(F.col("_w.start")).alias("start"),
+            _kind(F.col("_w.end")).alias("end"),
+            _kind(F.col("_p.t_avg")).alias("t_avg"),
+            _kind(F.col("_p.h_avg")).alias("h_avg"),
+            _kind(F.col("_p.code")).alias("code"),
+            _kind(F.col("_p.message")).alias("message"),
+        ),
+    )
+    def k(name: str) -> Column:
+        return F.col(f"_k.{name}")
+
+    is_window = F.col("_w.kind").startswith("OBJECT")
 
     def bound(name: str) -> Column:
-        part = F.try_variant_get(window, f"$.{name}", "variant")
-        text = F.when(_kind(part) == "STRING", F.try_variant_get(part, "$", "string"))
-        return F.when(window_is_object, timeparse.parse_iso_time(text))
-
-    return F.struct(
-        _if_object(is_object, bound("start")).alias("window_start"),
-        _if_object(is_object, bound("end")).alias("window_end"),
-        _if_object(is_object, variant_double(parsed["t_avg"])).alias("t_avg"),
-        _if_object(is_object, variant_double(parsed["h_avg"])).alias("h_avg"),
-        _if_object(is_object, variant_text(parsed["code"])).alias("code"),
-        _if_object(is_object, variant_string(parsed["message"])).alias("message"),
-        F.coalesce(is_object, F.lit(False)).alias("is_object"),
+        text = F.when(k(name) == "STRING", F.try_variant_get(F.col(f"_w.{name}"), "$", "string"))
+        return F.when(is_window, timeparse.parse_iso_time(text))
+
+    def measure(name: str) -> Column:
+        return F.when(_is_number(k(name)), F.try_variant_get(F.col(f"_p.{name}"), "$", "double"))
+
+    code = F.when(
+        (k("code") == "STRING") | _is_number(k("code")), F.try_variant_get(F.col("_p.code"), "$", "string")
+    )
+    message = F.when(k("message") == "STRING", F.try_variant_get(F.col("_p.message"), "$", "string"))
+    obj = F.col("is_object")
+    return kinds.select(
+        *[c for c in df.columns],
+        F.when(obj, bound("start")).alias("window_start"),
+        F.when(obj, bound("end")).alias("window_end"),
+        F.when(obj, measure("t_avg")).alias("t_avg"),
+        F.when(obj, measure("h_avg")).alias("h_avg"),
+        F.when(obj, code).alias("code"),
+        F.when(obj, message).alias("message"),
+        obj,
     )
 
 

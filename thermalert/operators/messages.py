@@ -7,8 +7,6 @@ the raw payload.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 from thermalert.functions import codec
 
 READING_FIELDS = ["sensor_id", "timestamp", "temperature", "humidity"]
@@ -28,23 +26,18 @@ def decode_readings(messages: DataFrame, keep: tuple[str, ...] = (), with_flag:
     object.
     """
     extra = ["is_object"] if with_flag else []
-    decoded = messages.select(
-        "msg_id", *keep, codec.decode_reading(F.col("value")).alias("r")
-    ).select("msg_id", *keep, *[F.col(f"r.{c}").alias(c) for c in READING_FIELDS + extra])
-    return decoded.dropDuplicates(["msg_id"])
+    decoded = codec.with_reading_fields(messages.select("msg_id", *keep, "value"))
+    return decoded.select("msg_id", *keep, *READING_FIELDS, *extra).dropDuplicates(["msg_id"])
 
 
 def decode_alerts(messages: DataFrame, keep: tuple[str, ...] = (), with_flag: bool = False) -> DataFrame:
     """Decode every alert message, one row per distinct ``msg_id``."""
     extra = ["is_object"] if with_flag else []
-    decoded = messages.select(
-        "msg_id", *keep, codec.decode_alert(F.col("value")).alias("a")
-    ).select("msg_id", *keep, *[F.col(f"a.{c}").alias(c) for c in ALERT_FIELDS + extra])
-    return decoded.dropDuplicates(["msg_id"])
+    decoded = codec.with_alert_fields(messages.select("msg_id", *keep, "value"))
+    return decoded.select("msg_id", *keep, *ALERT_FIELDS, *extra).dropDuplicates(["msg_id"])
 
 
 def decode_readings_stream(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Stateless decoding for streams; copies of one ``msg_id`` are not merged."""
-    return messages.select(
-        "msg_id", *keep, codec.decode_reading(F.col("value")).alias("r")
-    ).select("msg_id", *keep, *[F.col(f"r.{c}").alias(c) for c in READING_FIELDS])
+    decoded = codec.with_reading_fields(messages.select("msg_id", *keep, "value"))
+    return decoded.select("msg_id", *keep, *READING_FIELDS)
