@@ -174,17 +174,21 @@ def encode_alert(
     h_avg: Column,
     code: Column,
     message: Column,
+    leading: tuple[tuple[str, Column], ...] = (),
 ) -> Column:
     """The published alert JSON: ``{"window":{"start","end"},"t_avg","h_avg","code","message"}``.
 
     Times are ISO-8601 UTC with milliseconds and ``Z``; null fields are left
     out, and the window is left out when both of its times are null.
+    ``leading`` adds fields before the window, such as the sensor id of a
+    per-sensor alert.
     """
     window = F.when(
         window_start.isNotNull() | window_end.isNotNull(),
         F.struct(window_start.alias("start"), window_end.alias("end")),
     )
     record = F.struct(
+        *[c.alias(name) for name, c in leading],
         window.alias("window"),
         t_avg.alias("t_avg"),
         h_avg.alias("h_avg"),

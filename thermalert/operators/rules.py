@@ -97,20 +97,55 @@ def pair_with_rules(windows: DataFrame, rules: DataFrame) -> DataFrame:
     return windows.crossJoin(checked_rules(rules))
 
 
-def match_rules(windows: DataFrame, rules: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
-    """Alerts: one row per (window, matching rule), identical rows once.
+def rule_sets(rules: DataFrame) -> DataFrame:
+    """Rules grouped by (code, message), each with the list of its bound sets.
 
-    A range join: the rule table is broadcast and the windows stream past it,
-    so no window is shuffled for matching.
+    An alert is identified by window, code and message; two rules that share
+    both fire one alert.  Matching against the grouped table yields every
+    alert once, with no deduplicating shuffle and no stream state.
     """
-    r = checked_rules(rules).select(*[F.col(c).alias(f"r_{c}") for c in RULE_COLUMNS])
-    joined = windows.join(r, rule_matches(F.col("t_avg"), F.col("h_avg"), "r_"), "inner")
+    return rules.groupBy("code", "message").agg(F.collect_list(F.struct(*BOUND_COLUMNS)).alias("bounds"))
+
+
+def any_rule_matches(t_avg: Column, h_avg: Column, bounds: Column) -> Column:
+    """Predicate: at least one bound set of the array ``bounds`` holds for the two means."""
+    return F.exists(
+        bounds,
+        lambda b: _within(h_avg, b["humidity_min"], b["humidity_max"])
+        & _within(t_avg, b["temperature_min"], b["temperature_max"]),
+    )
+
+
+def grouped_checked_rules(rules: DataFrame) -> DataFrame:
+    """The grouped rule table, marked for broadcast once its size is checked."""
+    return checked_rules(rule_sets(rules))
+
+
+def match_rule_sets(
+    windows: DataFrame, sets: DataFrame, keys: tuple[str, ...] = (), keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Alerts from windows and a grouped rule table (``grouped_checked_rules``)."""
+    r = sets.select(
+        F.col("code").alias("r_code"), F.col("message").alias("r_message"), F.col("bounds").alias("r_bounds")
+    )
+    joined = windows.join(r, any_rule_matches(F.col("t_avg"), F.col("h_avg"), F.col("r_bounds")), "inner")
     return joined.select(
         *keys,
+        *keep,
         "window_start",
         "window_end",
         "t_avg",
         "h_avg",
         F.col("r_code").alias("code"),
         F.col("r_message").alias("message"),
-    ).dropDuplicates([*keys, *ALERT_COLUMNS])
+    )
+
+
+def match_rules(windows: DataFrame, rules: DataFrame, keys: tuple[str, ...] = (), keep: tuple[str, ...] = ()) -> DataFrame:
+    """Alerts: one row per (window, code, message) whose rule fires.
+
+    A range join: the grouped rule table is broadcast (its size is checked
+    first) and the windows stream past it, so no window is shuffled for
+    matching.  Works on batch and streaming windows alike.
+    """
+    return match_rule_sets(windows, grouped_checked_rules(rules), keys, keep)

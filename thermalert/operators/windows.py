@@ -43,27 +43,47 @@ def window_means(
     slide_seconds: int = DEFAULT_SLIDE_SECONDS,
     digits: int = 1,
     ts: str = "timestamp",
+    keep_window: bool = False,
+    distinct_by: str | None = None,
 ) -> DataFrame:
     """Rounded mean temperature and humidity per window (and ``keys``).
 
     Works on a batch or a watermarked stream: grouping uses Spark's window
     expression, so a streaming aggregate in append mode emits each window
-    once, when the watermark passes its end.
+    once, when the watermark passes its end.  ``keep_window`` keeps the
+    ``window`` struct, which carries the event-time marker that a chained
+    streaming aggregate needs.
+
+    ``distinct_by`` names a column whose repeated values are copies of one
+    reading (a message id).  Copies are then merged per window first, in an
+    aggregate keyed by (window, id) whose state is evicted with the window,
+    so in a stream a copy counts once and lateness stays judged per window.
     """
-    return (
-        readings.where(F.col(ts).isNotNull())
-        .groupBy(*keys, window_expr(ts, size_seconds, slide_seconds).alias("window"))
+    rows = readings.where(F.col(ts).isNotNull())
+    window = window_expr(ts, size_seconds, slide_seconds).alias("window")
+    if distinct_by:
+        rows = rows.groupBy(window, distinct_by).agg(
+            *[F.first(k).alias(k) for k in keys],
+            F.first("temperature").alias("temperature"),
+            F.first("humidity").alias("humidity"),
+        )
+        window = F.col("window")
+        if keys:
+            rows = rows.where(F.col(keys[0]).isNotNull())
+    means = (
+        rows.groupBy(*keys, window)
         .agg(
             rounded_mean(F.col("temperature"), digits).alias("t_avg"),
             rounded_mean(F.col("humidity"), digits).alias("h_avg"),
         )
-        .select(
-            *keys,
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "t_avg",
-            "h_avg",
-        )
+    )
+    return means.select(
+        *keys,
+        *(["window"] if keep_window else []),
+        F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"),
+        "t_avg",
+        "h_avg",
     )
 
 
