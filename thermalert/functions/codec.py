@@ -219,7 +219,7 @@ def encode_reading(sensor_id: Column, ts: Column, temperature: Column, humidity:
     written bare; null fields are left out.
     """
     is_number = sensor_id.rlike(_PLAIN_INTEGER) & sensor_id.try_cast("bigint").isNotNull()
-    id_json = F.when(is_number, sensor_id).otherwise(json_string_literal(sensor_id))
+    id_json = F.when(is_number, sensor_id).when(sensor_id.isNotNull(), json_string_literal(sensor_id))
     parts = [
         F.concat(F.lit('"sensor_id": '), id_json),
         F.concat(F.lit('"timestamp": "'), timeparse.format_reading_time(ts), F.lit('"')),
