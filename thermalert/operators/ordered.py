@@ -195,7 +195,8 @@ def ewma(df: DataFrame, key: str, ts: str, value: str, alpha: float) -> DataFram
     ``(1 - alpha) ** (k + 1) * (C - x0)`` to its k-th row, where ``C`` is
     the true mean at the end of the key's previous partition and ``x0`` the
     key's first value here.  Carries are chained per key over a summary
-    holding one row per (key, partition).
+    holding one row per (key, partition).  Needs the session's checkpoint
+    folder (``spark.checkpoint.dir``).
     """
     decay = 1.0 - alpha
     spark = df.sparkSession
@@ -235,7 +236,10 @@ def ewma(df: DataFrame, key: str, ts: str, value: str, alpha: float) -> DataFram
             tail_y, tail_k, tail_x0 = float(y[-1]), int(k[-1]), float(x0[-1])
             yield out
 
-    local = ordered_rows.mapInPandas(smooth, local_schema)
+    # Partition ids come from sampled range boundaries, which differ between
+    # evaluations; a reliable checkpoint fixes one evaluation for both uses
+    # below and keeps it if an executor is lost.
+    local = ordered_rows.mapInPandas(smooth, local_schema).checkpoint(eager=True)
     summary = local.groupBy(key, "_pid").agg(
         F.count(F.lit(1)).alias("_n"),
         F.max_by("_local", "_k").alias("_last"),
