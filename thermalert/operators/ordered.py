@@ -30,7 +30,14 @@ def bucket_of(ts: Column, bucket_seconds: int) -> Column:
 
 
 def with_bucket(df: DataFrame, ts: str, bucket_seconds: int) -> DataFrame:
-    return df.withColumn(_B, bucket_of(F.col(ts), bucket_seconds))
+    """``df`` with its time bucket, checkpointed once.
+
+    The scans below read their input twice (rows and per-bucket summary);
+    a reliable checkpoint in the session's checkpoint folder cuts the
+    lineage so the upstream work (decoding, deduplication) runs once, and
+    keeps the result if an executor is lost.
+    """
+    return df.withColumn(_B, bucket_of(F.col(ts), bucket_seconds)).checkpoint(eager=True)
 
 
 def _in_bucket(key: str, order: list[str]) -> Window:

@@ -50,7 +50,7 @@ def quarantined_readings(messages: DataFrame, keep: tuple[str, ...] = ()) -> Dat
     checked = with_reading_checks(messages, keep).where(F.col("reason").isNotNull())
     return checked.select(
         "msg_id", *keep, "reason", codec.payload_text_lenient(F.col("value")).alias("raw")
-    ).dropDuplicates(["msg_id"])
+    ).distinct()
 
 
 def passing_readings(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -58,7 +58,7 @@ def passing_readings(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
     checked = with_reading_checks(messages, keep).where(F.col("reason").isNull())
     return checked.select(
         "msg_id", *keep, "sensor_id", "timestamp", "temperature", "humidity"
-    ).dropDuplicates(["msg_id"])
+    ).distinct()
 
 
 def alert_reject_reason() -> Column:
@@ -85,7 +85,7 @@ def quarantined_alerts(messages: DataFrame) -> DataFrame:
     checked = decoded.withColumn("reason", alert_reject_reason()).where(F.col("reason").isNotNull())
     return checked.select(
         "msg_id", "reason", codec.payload_text_lenient(F.col("value")).alias("raw")
-    ).dropDuplicates(["msg_id"])
+    ).distinct()
 
 
 def implausible(readings: DataFrame) -> DataFrame:
@@ -106,7 +106,7 @@ def key_mismatches(messages: DataFrame) -> DataFrame:
     ).select("msg_id", codec.payload_text_lenient(F.col("msg_key")).alias("key_text"), "sensor_id")
     expected = F.concat(F.lit("sensor-"), F.col("sensor_id"))
     mismatch = F.col("sensor_id").isNull() | (F.col("key_text") != expected)
-    return keyed.where(mismatch).dropDuplicates(["msg_id"])
+    return keyed.where(mismatch).distinct()
 
 
 def normalized_sensor_id(text: Column) -> Column:

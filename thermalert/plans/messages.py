@@ -42,7 +42,7 @@ def duplicate_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
         F.length("value").alias("_len"),
         "sensor_id",
         "timestamp",
-    ).dropDuplicates(["msg_id"])
+    ).distinct()
     first = F.min_by(F.struct("msg_id", "broker_ts", "sensor_id", "timestamp"), F.struct(*ARRIVAL))
     grouped = per_msg.groupBy("_digest", "_len").agg(
         first.alias("_f"), F.count(F.lit(1)).alias("copies"), F.max("broker_ts").alias("last_broker_ts")
@@ -81,7 +81,7 @@ def arrival_rate_per_minute(spark: SparkSession, base_dir: str) -> DataFrame:
         timeparse.minute_start(F.col("broker_ts")).alias("minute_start"),
         "kafka_partition",
         F.coalesce(F.length("value"), F.lit(0)).cast("bigint").alias("_bytes"),
-    ).dropDuplicates(["msg_id"])
+    ).distinct()
     return per_msg.groupBy("minute_start", "kafka_partition").agg(
         F.count(F.lit(1)).alias("n_messages"),
         F.sum("_bytes").alias("n_bytes"),
@@ -104,7 +104,7 @@ def message_reject_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     per_reason = rejected.groupBy("arrival_date", "reason").agg(F.count(F.lit(1)).alias("n_messages"))
     per_day = (
         m.select("msg_id", timeparse.utc_date(F.col("broker_ts")).alias("arrival_date"))
-        .dropDuplicates(["msg_id"])
+        .distinct()
         .groupBy("arrival_date")
         .agg(F.count(F.lit(1)).alias("_day_total"))
     )

@@ -13,9 +13,21 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over all task slots when its scan yields fewer splits than slots.
+
+    A small table stored as one file with one row group is read by a single
+    task, which would then also run all decoding on one core.  Large tables
+    have many splits and are left as they are.  Column pruning and filters
+    still reach the scan through the round-robin repartition.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Batch read of one table; Catalyst prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(base_dir, name))
+    return spread(spark.read.parquet(table_path(base_dir, name)))
 
 
 def read_messages(spark: SparkSession, base_dir: str, name: str = "sensor_messages") -> DataFrame:
