@@ -41,16 +41,20 @@ def stream_table(
     name: str,
     schema,
     max_files_per_trigger: int | None = None,
+    ignore_missing_files: bool = True,
 ) -> DataFrame:
     """Stream the files of one table with an explicit schema.
 
     New files dropped next to the table (same name pattern) arrive as new
-    micro-batches.  ``max_files_per_trigger`` caps the files per batch.
+    micro-batches.  ``max_files_per_trigger`` caps the files per batch;
+    ``ignore_missing_files`` lets the stream continue when a listed file has
+    been removed, as a topic stream continues past expired offsets.
     """
     reader = (
         spark.readStream.schema(schema)
         .option("pathGlobFilter", f"{name}.parquet")
         .option("recursiveFileLookup", "false")
+        .option("ignoreMissingFiles", str(ignore_missing_files).lower())
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
