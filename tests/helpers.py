@@ -158,3 +158,23 @@ def window_starts(ts, size=60, slide=30):
         starts.append(EPOCH + dt.timedelta(microseconds=s))
         s -= slide * 1_000_000
     return starts
+
+
+def assert_rows_close(got, expected, rel=1e-9, abs_tol=1e-9):
+    """Row lists equal, floats within a relative tolerance (rows sorted by their non-float fields)."""
+
+    def key(row):
+        return sort_key(tuple(x for x in row if not isinstance(x, float)))
+
+    def clean(rows_):
+        return sorted((tuple(norm(x, 15) for x in r) for r in rows_), key=key)
+
+    g, e = clean(got), clean(expected)
+    assert len(g) == len(e)
+    for a, b in zip(g, e):
+        assert len(a) == len(b)
+        for x, y in zip(a, b):
+            if isinstance(x, float) and isinstance(y, float):
+                assert math.isclose(x, y, rel_tol=rel, abs_tol=abs_tol), (a, b)
+            else:
+                assert x == y, (a, b)

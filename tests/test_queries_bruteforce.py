@@ -7,7 +7,7 @@ from collections import defaultdict
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
-from helpers import decode_alert, decode_reading, exact_rounded_mean, normalized, rows, window_starts
+from helpers import assert_rows_close, decode_alert, decode_reading, exact_rounded_mean, normalized, rows, window_starts
 
 from thermalert.plans import alerting, messages, sensors
 
@@ -236,6 +236,15 @@ def test_alert_rollups_from_window_alerts(spark, base):
     assert rows(alerting.alert_episodes(spark, base)) == normalized(exp_episodes)
 
 
+def _py(x):
+    """Plain Python scalars from pandas/numpy ones."""
+    if hasattr(x, "to_pydatetime"):
+        return x.to_pydatetime()
+    if hasattr(x, "item"):
+        return x.item()
+    return x
+
+
 def _na(x):
     """A null mean read back through pandas (NaN) as None."""
     return None if pd.isna(x) else x
@@ -264,3 +273,121 @@ def test_rule_hit_counts(spark, base):
         n = sum(v for k, v in counts.items() if all((a == b) or (pd.isna(a) and pd.isna(b)) for a, b in zip(k, key)))
         expected.append((*[_na(k) for k in key], n))
     assert rows(alerting.rule_hit_counts(spark, base)) == normalized(expected)
+
+
+def test_previews_and_rankings(spark, base):
+    readings = _readings(base)
+    order = sorted(readings, key=lambda r: (r["timestamp"] is not None, r["timestamp"] or dt.datetime.min, r["msg_id"]))
+    exp = [(i + 1, r["msg_id"], r["sensor_id"], r["timestamp"], r["temperature"], r["humidity"]) for i, r in enumerate(order[:100])]
+    assert rows(messages.earliest_readings(spark, base)) == normalized(exp)
+    alerts = []
+    for m in _messages(base, "alert_messages"):
+        alerts.append((m["msg_id"], *decode_alert(m["value"])))
+    alerts.sort(key=lambda a: (a[1] is not None, a[1] or dt.datetime.min, a[2] is not None, a[2] or dt.datetime.min, a[0]))
+    exp = [(i + 1, *a) for i, a in enumerate(alerts[:20])]
+    assert rows(messages.earliest_alerts(spark, base)) == normalized(exp)
+    hourly = sensors.hourly_sensor_stats(spark, base).toPandas()
+    peaks = []
+    for sid, g in hourly.dropna(subset=["t_avg"]).groupby("sensor_id"):
+        peak = g["t_avg"].max()
+        peaks.append((sid, peak, g[g["t_avg"] == peak]["hour_start"].min()))
+    peaks.sort(key=lambda p: (-p[1], p[0].encode("utf-8")))
+    exp = [(i + 1, sid, peak, hour) for i, (sid, peak, hour) in enumerate(peaks[:10])]
+    assert rows(sensors.hottest_sensors(spark, base)) == normalized(exp)
+
+
+def test_reject_summary_shares(spark, base):
+    q = messages.quarantine_messages(spark, base).toPandas()
+    msgs = {m["msg_id"]: m["broker_ts"].date() for m in _messages(base, "sensor_messages")}
+    per_day = defaultdict(int)
+    for d in msgs.values():
+        per_day[d] += 1
+    counts = defaultdict(int)
+    for r in q.itertuples():
+        counts[(msgs[r.msg_id], r.reason)] += 1
+    exp = [(d, reason, n, n / per_day[d]) for (d, reason), n in counts.items()]
+    assert rows(messages.message_reject_summary(spark, base)) == normalized(exp)
+
+
+def test_reconciliation(spark, base):
+    pub = messages.distinct_alerts(spark, base).toPandas()
+    new = alerting.window_alerts(spark, base).toPandas()
+    windows = alerting.window_averages(spark, base).toPandas()
+    lo, hi = windows["window_start"].min(), windows["window_start"].max()
+    pub_map = {(r.window_start, r.code, r.message): (_na(r.t_avg), _na(r.h_avg)) for r in pub.itertuples()}
+    new_map = {(r.window_start, r.code, r.message): (_na(r.t_avg), _na(r.h_avg)) for r in new.itertuples()}
+    exp = []
+    for key in set(pub_map) | set(new_map):
+        if not (lo <= key[0] <= hi):
+            continue
+        p, n = pub_map.get(key), new_map.get(key)
+        status = "published_only" if n is None else "recomputed_only" if p is None else "match" if p == n else "means_differ"
+        exp.append((*key, status, *(p or (None, None)), *(n or (None, None))))
+    assert rows(messages.alert_reconciliation(spark, base)) == normalized(exp)
+
+
+def test_statistics(spark, base):
+    d = pd.DataFrame(
+        _distinct(_readings(base)), columns=["sensor_id", "timestamp", "msg_id", "temperature", "humidity", "copies"]
+    )
+    fin = d[d["temperature"].apply(_fin)]
+    exp = []
+    for sid, g in fin.groupby("sensor_id"):
+        t = g["temperature"].astype(float)
+        if len(t) < 30 or t.std(ddof=0) == 0:
+            continue
+        mu, sigma = t.mean(), t.std(ddof=0)
+        for r in g.itertuples():
+            z = (r.temperature - mu) / sigma
+            if abs(z) >= 4:
+                exp.append((sid, r.timestamp, r.temperature, mu, sigma, z))
+    assert_rows_close(rows(sensors.reading_anomaly_scores(spark, base), digits=15), [tuple(map(_py, r)) for r in exp])
+    both = d[d["temperature"].apply(_fin) & d["humidity"].apply(_fin)]
+    exp = []
+    for sid, g in both.groupby("sensor_id"):
+        t, h = g["temperature"].astype(float), g["humidity"].astype(float)
+        if len(g) < 3 or t.min() == t.max():
+            continue
+        slope = ((t - t.mean()) * (h - h.mean())).sum() / ((t - t.mean()) ** 2).sum()
+        r2 = None if h.min() == h.max() else t.corr(h) ** 2
+        exp.append((sid, len(g), slope, h.mean() - slope * t.mean(), r2))
+    assert_rows_close(
+        rows(sensors.sensor_humidity_regression(spark, base), digits=15), [tuple(map(_py, r)) for r in exp], rel=1e-7
+    )
+    hourly = fin.assign(hour=fin["timestamp"].dt.floor("h")).groupby("hour")["temperature"].mean()
+    pairs = [(hourly[h - pd.Timedelta(hours=1)], m) for h, m in hourly.items() if h - pd.Timedelta(hours=1) in hourly.index]
+    x = pd.Series([p[0] for p in pairs])
+    y = pd.Series([p[1] for p in pairs])
+    got = sensors.hourly_temperature_ar1(spark, base).collect()[0]
+    assert got["n_pairs"] == len(pairs)
+    if len(pairs) >= 2 and x.min() != x.max():
+        b = ((x - x.mean()) * (y - y.mean())).sum() / ((x - x.mean()) ** 2).sum()
+        a = y.mean() - b * x.mean()
+        rmse = math.sqrt(((y - a - b * x) ** 2).mean())
+        assert (round(got["a"], 6), round(got["b"], 6), round(got["rmse"], 6)) == (round(a, 6), round(b, 6), round(rmse, 6))
+
+
+def test_approximate_hourly_answers_within_bounds(spark, base):
+    d = pd.DataFrame(
+        _distinct(_readings(base)), columns=["sensor_id", "timestamp", "msg_id", "temperature", "humidity", "copies"]
+    )
+    d["hour"] = d["timestamp"].dt.floor("h")
+    got = {r["hour_start"]: r for r in sensors.approx_hourly_percentiles(spark, base).collect()}
+    for hour, g in d.groupby("hour"):
+        r = got[hour.to_pydatetime()]
+        for col, prefix in (("temperature", "t"), ("humidity", "h")):
+            vals = sorted(v for v in g[col] if _fin(v))
+            n = len(vals)
+            for q, name in ((0.5, "p50"), (0.95, "p95")):
+                value = r[f"{prefix}_{name}"]
+                if n == 0:
+                    assert value is None
+                    continue
+                ranks = [i + 1 for i, v in enumerate(vals) if v == value]
+                assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= 0.01 * n + 1
+    counts = {r["hour_start"]: r for r in sensors.approx_sensors_per_hour(spark, base).collect()}
+    for hour, g in d.groupby("hour"):
+        r = counts[hour.to_pydatetime()]
+        exact = g["sensor_id"].nunique()
+        assert r["n_readings"] == len(g)
+        assert abs(r["approx_sensors"] - exact) <= 0.05 * exact + 1e-9 and r["approx_sensors"] >= 1
