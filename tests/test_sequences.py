@@ -1,7 +1,7 @@
 """Per-sensor sequential operators against plain pandas over the same readings.
 
-Small bucket sizes force sequences across many buckets, so the carries
-between buckets are exercised.
+Fixed small buckets and adaptive buckets of a few rows force each sequence
+across many buckets, so the carries between buckets are exercised.
 """
 
 import math
@@ -25,7 +25,8 @@ def _seconds(a, b):
 def test_gaps_sessions_runs_rolling_and_ewma(spark, sf001, odd):
     for base in (sf001, odd):
         df, pdf = _readings(spark, base)
-        for bucket in (600, 3600):
+        for bucket, target in ((600, None), (3600, None), (None, 5)):
+            kw = {"bucket_seconds": bucket} if bucket else {"target_rows": target}
             exp_gaps, exp_sessions, exp_runs, exp_roll, exp_ewma = [], [], [], [], []
             for sid, g in pdf.groupby("sensor_id", sort=False):
                 ts = list(g["timestamp"])
@@ -55,10 +56,10 @@ def test_gaps_sessions_runs_rolling_and_ewma(spark, sf001, odd):
                     exp_roll.append((sid, t, x, sum(window) / len(window), len(window)))
                     y = x if y is None else 0.2 * x + 0.8 * y
                     exp_ewma.append((sid, t, x, y))
-            assert rows(sensors.gaps(df, bucket_seconds=bucket)) == normalized(exp_gaps)
-            assert rows(sensors.sessions(df, bucket_seconds=bucket), digits=6) == normalized(exp_sessions, 6)
-            assert rows(sensors.stuck_runs(df, bucket_seconds=bucket)) == normalized(exp_runs)
-            assert rows(sensors.rolling_mean(df, bucket_seconds=bucket), digits=6) == normalized(exp_roll, 6)
+            assert rows(sensors.gaps(df, **kw)) == normalized(exp_gaps)
+            assert rows(sensors.sessions(df, **kw), digits=6) == normalized(exp_sessions, 6)
+            assert rows(sensors.stuck_runs(df, **kw)) == normalized(exp_runs)
+            assert rows(sensors.rolling_mean(df, **kw), digits=6) == normalized(exp_roll, 6)
         assert rows(sensors.smoothed(df), digits=6) == normalized(exp_ewma, 6)
 
 
@@ -74,8 +75,8 @@ def test_late_readings(spark, sf001, odd):
                 if prior is not None and _seconds(prior, r.timestamp) > 10:
                     expected.append((r.msg_id, sid, r.timestamp, r.broker_ts, prior, _seconds(prior, r.timestamp)))
                 prior = r.timestamp if prior is None else max(prior, r.timestamp)
-        for bucket in (600, 3600):
-            got = rows(sensors.late_arrivals(decoded, bucket_seconds=bucket))
+        for kw in ({"bucket_seconds": 600}, {"bucket_seconds": 3600}, {"target_rows": 5}):
+            got = rows(sensors.late_arrivals(decoded, **kw))
             assert got == normalized(expected)
 
 

@@ -18,26 +18,53 @@ from pyspark.sql import functions as F
 
 from thermalert.session import ensure_workers_import_package
 
-DEFAULT_BUCKET_SECONDS = 3600
+# Rows a per-key time bucket should hold when widths are chosen per key.
+DEFAULT_TARGET_ROWS = 1_000_000
 _B = "_bucket"
 
 
-def bucket_of(ts: Column, bucket_seconds: int) -> Column:
-    """Index of the ``bucket_seconds`` long epoch-aligned bucket holding ``ts``."""
-    size = bucket_seconds * 1_000_000
+def bucket_of(ts: Column, bucket_seconds) -> Column:
+    """Index of the epoch-aligned bucket of ``bucket_seconds`` (a number or a column) holding ``ts``."""
+    seconds = bucket_seconds if isinstance(bucket_seconds, Column) else F.lit(bucket_seconds)
+    size = seconds.cast("long") * F.lit(1_000_000).cast("long")
     us = F.unix_micros(ts)
-    return ((us - F.pmod(us, F.lit(size))) / F.lit(size)).cast("long")
+    return ((us - F.pmod(us, size)) / size).cast("long")
 
 
-def with_bucket(df: DataFrame, ts: str, bucket_seconds: int) -> DataFrame:
-    """``df`` with its time bucket, checkpointed once.
+def with_bucket(
+    df: DataFrame,
+    ts: str,
+    bucket_seconds: int | None = None,
+    key: str = "sensor_id",
+    target_rows: int = DEFAULT_TARGET_ROWS,
+) -> DataFrame:
+    """``df`` with the time bucket of each row, its input checkpointed once.
+
+    With ``bucket_seconds`` every key uses buckets of that width.  Otherwise
+    each key gets its own width: its busiest UTC hour is cut into buckets of
+    about ``target_rows`` rows (between one second and one hour wide), so a
+    key sending a third of all rows is spread over as many tasks as its
+    volume needs.  The widths come from a (key, hour) histogram, which is
+    small next to the rows.
 
     The scans below read their input twice (rows and per-bucket summary);
     a reliable checkpoint in the session's checkpoint folder cuts the
-    lineage so the upstream work (decoding, deduplication) runs once, and
+    lineage so that upstream work (decoding, deduplication) runs once, and
     keeps the result if an executor is lost.
     """
-    return df.withColumn(_B, bucket_of(F.col(ts), bucket_seconds)).checkpoint(eager=True)
+    base = df.checkpoint(eager=True)
+    if bucket_seconds:
+        return base.withColumn(_B, bucket_of(F.col(ts), bucket_seconds))
+    peaks = (
+        base.groupBy(key, bucket_of(F.col(ts), 3600).alias("_hour"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy(key)
+        .agg(F.max("_n").alias("_peak"))
+    )
+    width = F.least(F.lit(3600), F.greatest(F.lit(1), F.floor(F.lit(3600 * target_rows) / F.col("_peak"))))
+    widths = peaks.select(key, width.cast("long").alias("_width"))
+    bucketed = base.join(widths, key).withColumn(_B, bucket_of(F.col(ts), F.col("_width"))).drop("_width")
+    return bucketed
 
 
 def _in_bucket(key: str, order: list[str]) -> Window:

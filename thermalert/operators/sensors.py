@@ -276,9 +276,9 @@ def hourly_ar1(readings: DataFrame) -> DataFrame:
     )
 
 
-def gaps(readings: DataFrame, threshold_seconds: float = 600, bucket_seconds: int = ordered.DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def gaps(readings: DataFrame, threshold_seconds: float = 600, bucket_seconds: int | None = None, target_rows: int = ordered.DEFAULT_TARGET_ROWS) -> DataFrame:
     """Consecutive readings of one sensor more than ``threshold_seconds`` apart."""
-    b = ordered.with_bucket(readings.select("sensor_id", "timestamp"), "timestamp", bucket_seconds)
+    b = ordered.with_bucket(readings.select("sensor_id", "timestamp"), "timestamp", bucket_seconds, target_rows=target_rows)
     prev = ordered.with_previous(b, "sensor_id", ["timestamp"], ["timestamp"])
     gap = timeparse.seconds_between(F.col("timestamp"), F.col("prev_timestamp"))
     return prev.where(gap > threshold_seconds).select(
@@ -289,12 +289,13 @@ def gaps(readings: DataFrame, threshold_seconds: float = 600, bucket_seconds: in
     )
 
 
-def sessions(readings: DataFrame, gap_seconds: float = 300, bucket_seconds: int = ordered.DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def sessions(readings: DataFrame, gap_seconds: float = 300, bucket_seconds: int | None = None, target_rows: int = ordered.DEFAULT_TARGET_ROWS) -> DataFrame:
     """Readings of one sensor grouped while consecutive ones are at most ``gap_seconds`` apart."""
     b = ordered.with_bucket(
         readings.select("sensor_id", "timestamp", not_nan(F.col("temperature")).alias("t")),
         "timestamp",
         bucket_seconds,
+        target_rows=target_rows,
     )
     prev = ordered.with_previous(b, "sensor_id", ["timestamp"], ["timestamp"])
     starts = prev.withColumn(
@@ -310,12 +311,12 @@ def sessions(readings: DataFrame, gap_seconds: float = 300, bucket_seconds: int
     ).select("sensor_id", "session_start", "session_end", "n_readings", "t_avg")
 
 
-def stuck_runs(readings: DataFrame, min_length: int = 10, bucket_seconds: int = ordered.DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def stuck_runs(readings: DataFrame, min_length: int = 10, bucket_seconds: int | None = None, target_rows: int = ordered.DEFAULT_TARGET_ROWS) -> DataFrame:
     """Maximal runs of at least ``min_length`` readings of one sensor with the same temperature."""
     valid = readings.select("sensor_id", "timestamp", not_nan(F.col("temperature")).alias("temperature")).where(
         F.col("temperature").isNotNull()
     )
-    b = ordered.with_bucket(valid, "timestamp", bucket_seconds)
+    b = ordered.with_bucket(valid, "timestamp", bucket_seconds, target_rows=target_rows)
     prev = ordered.with_previous(b, "sensor_id", ["timestamp"], ["temperature"])
     changes = prev.withColumn(
         "_start", F.col("prev_temperature").isNull() | (F.col("prev_temperature") != F.col("temperature"))
@@ -333,29 +334,28 @@ def stuck_runs(readings: DataFrame, min_length: int = 10, bucket_seconds: int =
     )
 
 
-def rolling_mean(readings: DataFrame, preceding: int = 5, bucket_seconds: int = ordered.DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def rolling_mean(readings: DataFrame, preceding: int = 5, bucket_seconds: int | None = None, target_rows: int = ordered.DEFAULT_TARGET_ROWS) -> DataFrame:
     valid = readings.select("sensor_id", "timestamp", finite(F.col("temperature")).alias("temperature")).where(
         F.col("temperature").isNotNull()
     )
-    b = ordered.with_bucket(valid, "timestamp", bucket_seconds)
+    b = ordered.with_bucket(valid, "timestamp", bucket_seconds, target_rows=target_rows)
     out = ordered.with_rolling_mean(b, "sensor_id", "timestamp", "temperature", preceding)
     return out.select("sensor_id", "timestamp", "temperature", "rolling_mean", "n_used")
 
 
-def smoothed(readings: DataFrame, alpha: float = 0.2, bucket_seconds: int = ordered.DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def smoothed(readings: DataFrame, alpha: float = 0.2) -> DataFrame:
     valid = readings.select("sensor_id", "timestamp", finite(F.col("temperature")).alias("temperature")).where(
         F.col("temperature").isNotNull()
     )
-    b = ordered.with_bucket(valid, "timestamp", bucket_seconds)
-    return ordered.ewma(b, "sensor_id", "timestamp", "temperature", alpha)
+    return ordered.ewma(valid, "sensor_id", "timestamp", "temperature", alpha)
 
 
-def late_arrivals(decoded: DataFrame, lateness_seconds: float = 10, bucket_seconds: int = ordered.DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def late_arrivals(decoded: DataFrame, lateness_seconds: float = 10, bucket_seconds: int | None = None, target_rows: int = ordered.DEFAULT_TARGET_ROWS) -> DataFrame:
     """Messages whose event time trails the latest earlier-arrived time of their sensor."""
     msgs = decoded.where(F.col("sensor_id").isNotNull() & F.col("timestamp").isNotNull()).select(
         "msg_id", "sensor_id", "timestamp", *ARRIVAL_ORDER
     )
-    b = ordered.with_bucket(msgs, "broker_ts", bucket_seconds)
+    b = ordered.with_bucket(msgs, "broker_ts", bucket_seconds, target_rows=target_rows)
     prior = ordered.with_running_max_before(b, "sensor_id", ARRIVAL_ORDER, "timestamp", "prior_max")
     lag = timeparse.seconds_between(F.col("prior_max"), F.col("timestamp"))
     return prior.where(lag > lateness_seconds).select(
