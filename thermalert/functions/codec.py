@@ -69,45 +69,48 @@ def with_reading_fields(df: DataFrame, value: str = "value") -> DataFrame:
     and text that is not one JSON object, and all four fields are then null.
     """
     p = _parsed(df, value, _READING_FIELDS)
+
+    def v(name: str) -> Column:
+        return F.col(f"_p.{name}")
+
+    ts_kind = _kind(v("timestamp"))
     kinds = _once(
         p,
         "_k",
         F.struct(
-            _kind(F.col("_p.sensor_id")).alias("sensor_id"),
-            _kind(F.col("_p.timestamp")).alias("timestamp"),
-            _kind(F.col("_p.temperature")).alias("temperature"),
-            _kind(F.col("_p.humidity")).alias("humidity"),
+            _kind(v("sensor_id")).alias("sensor_id"),
+            _kind(v("temperature")).alias("temperature"),
+            _kind(v("humidity")).alias("humidity"),
+            F.when(ts_kind == "STRING", F.try_variant_get(v("timestamp"), "$", "string")).alias("ts_text"),
+            F.when(ts_kind == "BIGINT", F.try_variant_get(v("timestamp"), "$", "bigint")).alias("ts_seconds"),
         ),
     )
+
     def k(name: str) -> Column:
         return F.col(f"_k.{name}")
 
-    def v(name: str) -> Column:
-        return F.col(f"_p.{name}")
+    def measure(name: str) -> Column:
+        return F.when(_is_number(k(name)), F.try_variant_get(v(name), "$", "double"))
 
-    timestamp = F.when(
-        k("timestamp") == "STRING",
-        timeparse.parse_reading_time(F.try_variant_get(v("timestamp"), "$", "string")),
-    ).when(
-        k("timestamp") == "BIGINT",
-        timeparse.epoch_seconds_time(F.try_variant_get(v("timestamp"), "$", "bigint")),
+    timestamp = F.coalesce(
+        timeparse.parse_reading_time(k("ts_text")), timeparse.epoch_seconds_time(k("ts_seconds"))
     )
     sensor_id = F.when(
         (k("sensor_id") == "STRING") | _is_number(k("sensor_id")),
         F.try_variant_get(v("sensor_id"), "$", "string"),
     )
-    def measure(name: str) -> Column:
-        return F.when(_is_number(k(name)), F.try_variant_get(v(name), "$", "double"))
-
     obj = F.col("is_object")
-    return kinds.select(
-        *[c for c in df.columns],
-        F.when(obj, sensor_id).alias("sensor_id"),
-        F.when(obj, timestamp).alias("timestamp"),
-        F.when(obj, measure("temperature")).alias("temperature"),
-        F.when(obj, measure("humidity")).alias("humidity"),
-        obj,
+    fields = _once(
+        kinds,
+        "_f",
+        F.struct(
+            F.when(obj, sensor_id).alias("sensor_id"),
+            F.when(obj, timestamp).alias("timestamp"),
+            F.when(obj, measure("temperature")).alias("temperature"),
+            F.when(obj, measure("humidity")).alias("humidity"),
+        ),
     )
+    return fields.select(*df.columns, "_f.*", obj)
 
 
 def with_alert_fields(df: DataFrame, value: str = "value") -> DataFrame:

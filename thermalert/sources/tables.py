@@ -13,16 +13,24 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables smaller than this are read by one task without harm.
+SPREAD_MIN_BYTES = 64 * 1024
+
+
 def spread(df: DataFrame) -> DataFrame:
     """``df`` spread over all task slots when its scan yields fewer splits than slots.
 
-    A small table stored as one file with one row group is read by a single
-    task, which would then also run all decoding on one core.  Large tables
-    have many splits and are left as they are.  Column pruning and filters
-    still reach the scan through the round-robin repartition.
+    A table stored as one file with one row group is read by a single task,
+    which would then also run all decoding on one core.  Large tables have
+    many splits and tiny ones need no parallelism; both are left as they
+    are.  Column pruning and filters still reach the scan through the
+    round-robin repartition.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size >= SPREAD_MIN_BYTES and df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -58,7 +66,13 @@ def stream_table(
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(base_dir)
+    stream = reader.parquet(base_dir)
+    # The file source reads a file with one row group in one task; when the
+    # table is such a file, spread each micro-batch like a batch scan would.
+    batch = spark.read.parquet(table_path(base_dir, name))
+    if spread(batch) is not batch:
+        return stream.repartition(spark.sparkContext.defaultParallelism)
+    return stream
 
 
 def stream_folder(
