@@ -391,3 +391,27 @@ def test_approximate_hourly_answers_within_bounds(spark, base):
         exact = g["sensor_id"].nunique()
         assert r["n_readings"] == len(g)
         assert abs(r["approx_sensors"] - exact) <= 0.05 * exact + 1e-9 and r["approx_sensors"] >= 1
+
+
+def test_sensor_health_report(spark, base):
+    from thermalert.plans import sensors as sensor_plans
+
+    report = {r["sensor_id"]: r for r in sensor_plans.sensor_health_report(spark, base).collect()}
+    readings = _readings(base)
+    per = defaultdict(list)
+    for r in readings:
+        if r["sensor_id"] is not None:
+            per[r["sensor_id"]].append(r)
+    assert set(report) == set(per)
+    distinct = defaultdict(int)
+    for sid, ts, *_ in _distinct(readings):
+        distinct[sid] += 1
+    for sid, msgs in per.items():
+        row = report[sid]
+        assert row["n_messages"] == len(msgs)
+        assert row["n_readings"] == distinct[sid]
+        assert row["n_bad_time"] == sum(m["timestamp"] is None for m in msgs)
+        delays = [(m["broker_ts"] - m["timestamp"]).total_seconds() for m in msgs if m["timestamp"] is not None]
+        assert row["n_late"] == sum(d > 60 for d in delays)
+        assert row["n_ahead"] == sum(d < 0 for d in delays)
+        assert ("clock_ahead" in row["issues"]) == (row["n_ahead"] > 0)

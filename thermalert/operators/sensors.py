@@ -361,3 +361,60 @@ def late_arrivals(decoded: DataFrame, lateness_seconds: float = 10, bucket_secon
     return prior.where(lag > lateness_seconds).select(
         "msg_id", "sensor_id", "timestamp", "broker_ts", "prior_max", lag.alias("lag_seconds")
     )
+
+
+def health_report(decoded: DataFrame, readings: DataFrame, runs: DataFrame, implausible_rows: DataFrame) -> DataFrame:
+    """One row per sensor combining the checks a maintenance team triages on.
+
+    ``decoded`` holds one row per message with its arrival time, ``readings``
+    the deduplicated readings, ``runs`` the frozen runs and
+    ``implausible_rows`` the implausible readings.  Every input is reduced to
+    one row per sensor before the joins, so the joins move only small tables.
+    """
+    delay = timeparse.seconds_between(F.col("broker_ts"), F.col("timestamp"))
+    per_message = (
+        decoded.where(F.col("sensor_id").isNotNull())
+        .groupBy("sensor_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_messages"),
+            F.count(F.when(F.col("timestamp").isNull(), True)).alias("n_bad_time"),
+            F.count(F.when(delay > 60, True)).alias("n_late"),
+            F.count(F.when(delay < 0, True)).alias("n_ahead"),
+        )
+    )
+    per_reading = readings.groupBy("sensor_id").agg(
+        F.count(F.lit(1)).alias("n_readings"),
+        F.max("timestamp").alias("last_ts"),
+    )
+    frozen = runs.groupBy("sensor_id").agg(
+        F.count(F.lit(1)).alias("n_frozen_runs"), F.max("n_readings").alias("longest_frozen_run")
+    )
+    odd = implausible_rows.where(F.col("sensor_id").isNotNull()).groupBy("sensor_id").agg(
+        F.count(F.lit(1)).alias("n_implausible")
+    )
+    joined = per_message.join(per_reading, "sensor_id", "left").join(frozen, "sensor_id", "left").join(
+        odd, "sensor_id", "left"
+    )
+    zero = F.lit(0).cast("bigint")
+    report = joined.select(
+        "sensor_id",
+        "n_messages",
+        F.coalesce("n_readings", zero).alias("n_readings"),
+        "last_ts",
+        "n_bad_time",
+        "n_late",
+        "n_ahead",
+        F.coalesce("n_implausible", zero).alias("n_implausible"),
+        F.coalesce("n_frozen_runs", zero).alias("n_frozen_runs"),
+        F.coalesce("longest_frozen_run", zero).alias("longest_frozen_run"),
+    )
+    issues = F.array_compact(
+        F.array(
+            F.when(F.col("n_bad_time") > 0, F.lit("bad_time")),
+            F.when(F.col("n_ahead") > 0, F.lit("clock_ahead")),
+            F.when(F.col("n_late") > 0, F.lit("late_uploads")),
+            F.when(F.col("n_implausible") > 0, F.lit("implausible_values")),
+            F.when(F.col("n_frozen_runs") > 0, F.lit("frozen_probe")),
+        )
+    )
+    return report.withColumn("issues", issues)

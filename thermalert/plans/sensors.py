@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermalert.operators import clusters
+from thermalert.operators import clusters, quality
 from thermalert.operators import sensors
 from thermalert.plans import common
 from thermalert.plans.messages import ARRIVAL
@@ -110,3 +110,12 @@ def sensor_ewma(spark: SparkSession, base_dir: str) -> DataFrame:
 def sensor_profile_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sensors grouped by similar daily temperature and humidity profiles."""
     return clusters.profile_clusters(sensors.hour_of_day_profile(_readings(spark, base_dir)))
+
+
+def sensor_health_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sensor: volume, time and clock problems, implausible values and frozen runs, with the issues found."""
+    decoded = common.decoded_readings(spark, base_dir, ARRIVAL)
+    readings = sensors.distinct_readings(decoded)
+    return sensors.health_report(
+        decoded, readings, sensors.stuck_runs(readings), quality.implausible(decoded)
+    )
