@@ -415,3 +415,97 @@ def test_sensor_health_report(spark, base):
         assert row["n_late"] == sum(d > 60 for d in delays)
         assert row["n_ahead"] == sum(d < 0 for d in delays)
         assert ("clock_ahead" in row["issues"]) == (row["n_ahead"] > 0)
+
+
+def test_custom_windows_and_series(spark, base):
+    readings = [r for r in _readings(base) if r["timestamp"] is not None]
+    groups = defaultdict(list)
+    for r in readings:
+        for s in window_starts(r["timestamp"], 300, 60):
+            groups[s].append(r)
+    windows = spark.createDataFrame(
+        [
+            (s, s + dt.timedelta(seconds=300), exact_rounded_mean([r["temperature"] for r in rs]),
+             exact_rounded_mean([r["humidity"] for r in rs]))
+            for s, rs in groups.items()
+        ],
+        "window_start timestamp, window_end timestamp, t_avg double, h_avg double",
+    )
+    from thermalert.operators import rules as rl
+
+    pairs = windows.crossJoin(alerting.load_rules(spark, base))
+    expected = pairs.where(rl.rule_matches(pairs["t_avg"], pairs["h_avg"])).select(*rl.ALERT_COLUMNS).distinct()
+    assert rows(alerting.custom_window_alerts(spark, base)) == rows(expected)
+    series = alerting.window_series_filled(spark, base)
+    means = {r["window_start"]: r for r in alerting.window_averages(spark, base).collect()}
+    got = series.collect()
+    assert len(got) == 7 * 24 * 120
+    for r in got:
+        m = means.get(r["window_start"])
+        assert r["has_data"] == (m is not None)
+        assert (r["t_avg"], r["h_avg"]) == ((m["t_avg"], m["h_avg"]) if m else (None, None))
+
+
+def test_message_level_checks(spark, base):
+    readings = _readings(base)
+    exp_bad = []
+    for r in readings:
+        t, h = r["temperature"], r["humidity"]
+        t_bad = t is not None and (math.isnan(t) or t < -40 or t > 85)
+        h_bad = h is not None and (math.isnan(h) or h < 0 or h > 100)
+        if t_bad or h_bad:
+            exp_bad.append((r["msg_id"], r["sensor_id"], r["timestamp"], t, h, t_bad, h_bad))
+    assert rows(messages.implausible_readings(spark, base)) == normalized(exp_bad)
+    exp_keys = []
+    for r in readings:
+        if r["msg_key"] is None:
+            continue
+        key = bytes(r["msg_key"]).decode("utf-8", errors="replace")
+        if r["sensor_id"] is None or key != "sensor-" + r["sensor_id"]:
+            exp_keys.append((r["msg_id"], key, r["sensor_id"]))
+    assert rows(messages.sensor_key_mismatch(spark, base)) == normalized(exp_keys)
+    delays = defaultdict(list)
+    for r in readings:
+        if r["sensor_id"] is not None and r["timestamp"] is not None:
+            delays[r["sensor_id"]].append((r["broker_ts"] - r["timestamp"]).total_seconds())
+    exp_delay = [
+        (sid, len(d), min(d), max(d), sum(d) / len(d), sum(x > 60 for x in d), sum(x < 0 for x in d))
+        for sid, d in delays.items()
+    ]
+    assert_rows_close(rows(sensors.sensor_arrival_delay(spark, base), digits=15), exp_delay)
+    pub = defaultdict(list)
+    for m in _messages(base, "alert_messages"):
+        end = decode_alert(m["value"])[1]
+        if end is not None:
+            pub[m["broker_ts"].date()].append((m["broker_ts"] - end).total_seconds())
+    exp_pub = [(d, len(v), min(v), max(v), sum(v) / len(v), sum(x > 3600 for x in v)) for d, v in pub.items()]
+    assert_rows_close(rows(messages.alert_publish_delay(spark, base), digits=15), exp_pub)
+
+
+def test_daily_and_hour_of_day_profiles_and_trend(spark, base):
+    d = pd.DataFrame(
+        _distinct(_readings(base)), columns=["sensor_id", "timestamp", "msg_id", "temperature", "humidity", "copies"]
+    )
+    exp_daily, exp_hod, exp_trend = [], [], []
+    for (sid, day), g in d.groupby(["sensor_id", d["timestamp"].dt.date]):
+        t = pd.Series([x for x in g["temperature"] if _nn(x)], dtype=float)
+        h = pd.Series([x for x in g["humidity"] if _nn(x)], dtype=float)
+        exp_daily.append(
+            (sid, day, len(g), t.mean() if len(t) else None, t.std() if len(t) > 1 else None,
+             h.mean() if len(h) else None, h.std() if len(h) > 1 else None)
+        )
+    assert_rows_close(rows(sensors.daily_sensor_summary(spark, base), digits=15), [tuple(map(_py, r)) for r in exp_daily], rel=1e-7)
+    for (sid, hour), g in d.groupby(["sensor_id", d["timestamp"].dt.hour]):
+        t = [x for x in g["temperature"] if _fin(x)]
+        h = [x for x in g["humidity"] if _fin(x)]
+        exp_hod.append((sid, int(hour), len(g), sum(t) / len(t) if t else None, sum(h) / len(h) if h else None))
+    assert_rows_close(rows(sensors.hour_of_day_profile(spark, base), digits=15), exp_hod)
+    for sid, g in d.groupby("sensor_id"):
+        g = g[g["temperature"].apply(_fin)]
+        if len(g) < 3 or g["timestamp"].nunique() < 2:
+            continue
+        x = (g["timestamp"] - pd.Timestamp("1970-01-01")).dt.total_seconds() / 86400
+        y = g["temperature"].astype(float)
+        slope = ((x - x.mean()) * (y - y.mean())).sum() / ((x - x.mean()) ** 2).sum()
+        exp_trend.append((sid, len(g), slope))
+    assert_rows_close(rows(sensors.sensor_temperature_trend(spark, base), digits=15), [tuple(map(_py, r)) for r in exp_trend], rel=1e-6, abs_tol=1e-6)
