@@ -166,3 +166,23 @@ def test_land_readings_once_per_message(spark, sf001):
 
     passing = quality.passing_readings(spark.read.parquet(f"{sf001}/sensor_messages.parquet"))
     assert landed.count() == passing.count()
+
+
+def test_time_ordered_batches_equal_the_batch_result(spark, sf001, scratch):
+    """Readings replayed in event-time order are never late, so any batching
+    gives the batch windows that the final watermark has closed."""
+    from thermalert.streaming.replay import _order_modification_times
+
+    landed = spark.read.parquet(f"{sf001}/sensor_messages.parquet")
+    decoded_ts = common.decoded_readings(spark, sf001).select("msg_id", F.col("timestamp").alias("_ts"))
+    ordered = landed.join(decoded_ts, "msg_id").orderBy(F.col("_ts").asc_nulls_first(), "msg_id").drop("_ts")
+    files = f"{scratch}/ordered"
+    ordered.write.option("maxRecordsPerFile", "150").parquet(files)
+    n_files = _order_modification_times(spark, files)
+    assert n_files > 5
+    stream = stream_folder(spark, files, schemas.MESSAGES, max_files_per_trigger=1)
+    out = f"{scratch}/windows"
+    jobs.closed_windows_job(jobs.readings_for_windows(stream), out, f"{scratch}/checkpoint", preview_rows=0)
+    got = rows(sinks.read_output(spark, out, streams.WINDOW_SCHEMA))
+    cutoff = common.decoded_readings(spark, sf001).agg(F.max("timestamp")).collect()[0][0] - dt.timedelta(seconds=10)
+    assert got == rows(alerting.window_averages(spark, sf001).where(F.col("window_end") <= F.lit(cutoff)))
