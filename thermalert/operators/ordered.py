@@ -235,10 +235,11 @@ def ewma(df: DataFrame, key: str, ts: str, value: str, alpha: float) -> DataFram
     decay = 1.0 - alpha
     spark = df.sparkSession
     ensure_workers_import_package(spark)
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Without an explicit count, adaptive execution may merge adjacent small
+    # ranges; merged partitions stay in key order.
     ordered_rows = (
         df.select(key, ts, value)
-        .repartitionByRange(n_parts, key, ts)
+        .repartitionByRange(key, ts)
         .sortWithinPartitions(key, ts)
         .withColumn("_pid", F.spark_partition_id())
     )
@@ -256,13 +257,17 @@ def ewma(df: DataFrame, key: str, ts: str, value: str, alpha: float) -> DataFram
             new_key[1:] = keys[1:] != keys[:-1]
             # A batch may continue the previous batch's sequence.
             y = segmented_ewma(x, new_key, alpha, None if new_key[0] else tail_y)
+            # Position of each row within its run of one key, and the run's first value;
+            # rows before the first key change continue the previous batch's run.
+            pos = np.arange(len(pdf), dtype="int64")
             seg_id = np.cumsum(new_key)
             first_idx = np.flatnonzero(new_key)
-            k = np.arange(len(pdf), dtype="int64") - np.where(seg_id > 0, first_idx[np.maximum(seg_id - 1, 0)], 0)
-            x0 = np.where(seg_id > 0, x[first_idx[np.maximum(seg_id - 1, 0)]], 0.0)
-            if not new_key[0]:
-                cont = seg_id == 0
-                k = np.where(cont, np.arange(len(pdf)) + tail_k + 1, k)
+            run_start = first_idx[np.maximum(seg_id - 1, 0)] if first_idx.size else np.zeros(len(pdf), dtype="int64")
+            k = pos - run_start
+            x0 = x[run_start]
+            cont = seg_id == 0
+            if cont.any():
+                k = np.where(cont, pos + tail_k + 1, k)
                 x0 = np.where(cont, tail_x0, x0)
             out = pdf[[key, ts, value, "_pid"]].copy()
             out["_local"], out["_k"], out["_x0"] = y, k, x0

@@ -15,8 +15,8 @@ from pyspark.sql import types as T
 from thermalert import schemas
 from thermalert.operators import events as ev
 from thermalert.plans import common
-from thermalert.session import new_run_dir
-from thermalert.sources.tables import stream_folder, stream_messages, stream_table
+from thermalert.session import new_run_dir, shuffle_partitions, stateful_partitions
+from thermalert.sources.tables import stream_folder, stream_messages, stream_table, table_path
 from thermalert.streaming import jobs, replay, sinks, tables
 
 ALERT_VALUE_SCHEMA = T.StructType([*schemas.ALERTS.fields, T.StructField("value", T.StringType())])
@@ -28,6 +28,15 @@ WINDOW_SCHEMA = T.StructType(
         T.StructField("h_avg", T.DoubleType()),
     ]
 )
+def _sized(spark: SparkSession, base_dir: str, *tables: str):
+    """Size the state of a streaming query by the tables it reads."""
+    size = sum(
+        int(str(spark.read.parquet(table_path(base_dir, t))._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        for t in tables
+    )
+    return shuffle_partitions(spark, stateful_partitions(spark, size))
+
+
 WINDOW_WITH_BATCH = T.StructType([*WINDOW_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
 READING_ROW_SCHEMA = T.StructType([T.StructField("msg_id", T.LongType()), *schemas.READINGS.fields])
 ALERT_ROW_SCHEMA = T.StructType([T.StructField("msg_id", T.LongType()), *schemas.ALERTS.fields])
@@ -37,7 +46,8 @@ def alert_job_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The streaming alerting job over the readings topic; alerts of closed windows, each once."""
     run = new_run_dir(spark, "alert_job_stream")
     messages = stream_messages(spark, base_dir, common.READINGS_TOPIC)
-    jobs.alert_job(messages, common.rules(spark, base_dir), f"{run}/alerts", f"{run}/checkpoint")
+    with _sized(spark, base_dir, common.READINGS_TOPIC):
+        jobs.alert_job(messages, common.rules(spark, base_dir), f"{run}/alerts", f"{run}/checkpoint")
     return sinks.read_output(spark, f"{run}/alerts", ALERT_VALUE_SCHEMA)
 
 
@@ -45,9 +55,10 @@ def alerts_table_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """The streaming alerting job upserting every batch into a keyed alerts table."""
     run = new_run_dir(spark, "alerts_table_merge")
     messages = stream_messages(spark, base_dir, common.READINGS_TOPIC)
-    jobs.alert_job(
-        messages, common.rules(spark, base_dir), f"{run}/alerts", f"{run}/checkpoint", merge_into=f"{run}/table"
-    )
+    with _sized(spark, base_dir, common.READINGS_TOPIC):
+        jobs.alert_job(
+            messages, common.rules(spark, base_dir), f"{run}/alerts", f"{run}/checkpoint", merge_into=f"{run}/table"
+        )
     return sinks.read_output(spark, f"{run}/table", schemas.ALERTS)
 
 
@@ -55,7 +66,8 @@ def closed_window_averages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streaming window means, each window emitted once when the watermark closes it."""
     run = new_run_dir(spark, "closed_window_averages")
     readings = jobs.readings_for_windows(stream_messages(spark, base_dir, common.READINGS_TOPIC))
-    jobs.closed_windows_job(readings, f"{run}/windows", f"{run}/checkpoint")
+    with _sized(spark, base_dir, common.READINGS_TOPIC):
+        jobs.closed_windows_job(readings, f"{run}/windows", f"{run}/checkpoint")
     return sinks.read_output(spark, f"{run}/windows", WINDOW_SCHEMA)
 
 
@@ -64,7 +76,8 @@ def events_closed_window_alerts(spark: SparkSession, base_dir: str) -> DataFrame
     run = new_run_dir(spark, "events_closed_window_alerts")
     events = stream_table(spark, base_dir, "events", schemas.EVENTS)
     readings = ev.events_as_readings(events)
-    jobs.readings_alert_job(readings, ev.shipped_rules(spark), f"{run}/alerts", f"{run}/checkpoint")
+    with _sized(spark, base_dir, "events"):
+        jobs.readings_alert_job(readings, ev.shipped_rules(spark), f"{run}/alerts", f"{run}/checkpoint")
     return sinks.read_output(spark, f"{run}/alerts", schemas.ALERTS)
 
 
@@ -72,7 +85,8 @@ def alert_job_reading_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """The streaming alerting job fed by typed reading files."""
     run = new_run_dir(spark, "alert_job_reading_files")
     readings = stream_table(spark, base_dir, "sensor_readings", schemas.READINGS)
-    jobs.readings_alert_job(readings, common.rules(spark, base_dir), f"{run}/alerts", f"{run}/checkpoint")
+    with _sized(spark, base_dir, "sensor_readings"):
+        jobs.readings_alert_job(readings, common.rules(spark, base_dir), f"{run}/alerts", f"{run}/checkpoint")
     return sinks.read_output(spark, f"{run}/alerts", ALERT_VALUE_SCHEMA)
 
 
@@ -80,9 +94,10 @@ def sensor_window_alerts_stream(spark: SparkSession, base_dir: str) -> DataFrame
     """Streaming per-sensor alerting: each sensor's closed windows matched once."""
     run = new_run_dir(spark, "sensor_window_alerts_stream")
     messages = stream_messages(spark, base_dir, common.READINGS_TOPIC)
-    jobs.alert_job(
-        messages, common.rules(spark, base_dir), f"{run}/alerts", f"{run}/checkpoint", per_sensor=True
-    )
+    with _sized(spark, base_dir, common.READINGS_TOPIC):
+        jobs.alert_job(
+            messages, common.rules(spark, base_dir), f"{run}/alerts", f"{run}/checkpoint", per_sensor=True
+        )
     schema = T.StructType([T.StructField("sensor_id", T.StringType()), *schemas.ALERTS.fields])
     return sinks.read_output(spark, f"{run}/alerts", schema)
 
@@ -91,7 +106,8 @@ def hourly_alert_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streaming rollup of alerts per UTC hour and code, each hour once."""
     run = new_run_dir(spark, "hourly_alert_counts_stream")
     messages = stream_messages(spark, base_dir, common.READINGS_TOPIC)
-    jobs.hourly_alert_counts_job(messages, common.rules(spark, base_dir), f"{run}/hours", f"{run}/checkpoint")
+    with _sized(spark, base_dir, common.READINGS_TOPIC):
+        jobs.hourly_alert_counts_job(messages, common.rules(spark, base_dir), f"{run}/hours", f"{run}/checkpoint")
     schema = T.StructType(
         [
             T.StructField("hour_start", T.TimestampType()),
@@ -107,7 +123,8 @@ def distinct_readings_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streaming deduplication: each (sensor, event time) passed on once, first arrival."""
     run = new_run_dir(spark, "distinct_readings_stream")
     messages = stream_messages(spark, base_dir, common.READINGS_TOPIC)
-    jobs.first_arrivals_job(messages, f"{run}/readings", f"{run}/checkpoint")
+    with _sized(spark, base_dir, common.READINGS_TOPIC):
+        jobs.first_arrivals_job(messages, f"{run}/readings", f"{run}/checkpoint")
     schema = T.StructType([
         T.StructField("sensor_id", T.StringType()),
         T.StructField("timestamp", T.TimestampType()),
@@ -122,7 +139,8 @@ def latest_reading_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streaming current state: each sensor's latest reading, updated in place."""
     run = new_run_dir(spark, "latest_reading_stream")
     messages = stream_messages(spark, base_dir, common.READINGS_TOPIC)
-    jobs.latest_state_job(messages, f"{run}/latest", f"{run}/checkpoint")
+    with _sized(spark, base_dir, common.READINGS_TOPIC):
+        jobs.latest_state_job(messages, f"{run}/latest", f"{run}/checkpoint")
     schema = T.StructType([
         T.StructField("sensor_id", T.StringType()),
         T.StructField("timestamp", T.TimestampType()),
@@ -137,7 +155,8 @@ def land_readings_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land the readings topic by event date, exactly once per message, bad ones quarantined."""
     run = new_run_dir(spark, "land_readings_stream")
     messages = stream_messages(spark, base_dir, common.READINGS_TOPIC)
-    jobs.land_readings_job(messages, f"{run}/readings", f"{run}/quarantine", f"{run}/checkpoint")
+    with _sized(spark, base_dir, common.READINGS_TOPIC):
+        jobs.land_readings_job(messages, f"{run}/readings", f"{run}/quarantine", f"{run}/checkpoint")
     schema = T.StructType([
         T.StructField("msg_id", T.LongType()),
         T.StructField("kafka_partition", T.IntegerType()),
@@ -168,7 +187,8 @@ def inspect_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     run = new_run_dir(spark, "inspect_readings")
     messages = stream_messages(spark, base_dir, common.READINGS_TOPIC)
     order = [F.col("timestamp").asc_nulls_first(), F.col("msg_id")]
-    jobs.inspect_job(messages, jobs.decode_reading_rows, order, 30, f"{run}/rows", f"{run}/checkpoint", "readings")
+    with _sized(spark, base_dir, common.READINGS_TOPIC):
+        jobs.inspect_job(messages, jobs.decode_reading_rows, order, 30, f"{run}/rows", f"{run}/checkpoint", "readings")
     return sinks.read_output(spark, f"{run}/rows", READING_ROW_SCHEMA)
 
 
@@ -177,7 +197,8 @@ def inspect_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     run = new_run_dir(spark, "inspect_alerts")
     messages = stream_messages(spark, base_dir, common.ALERTS_TOPIC)
     order = [F.col("window_start").asc_nulls_first(), F.col("window_end").asc_nulls_first(), F.col("msg_id")]
-    jobs.inspect_job(messages, jobs.decode_alert_rows, order, 20, f"{run}/rows", f"{run}/checkpoint", "alerts")
+    with _sized(spark, base_dir, common.ALERTS_TOPIC):
+        jobs.inspect_job(messages, jobs.decode_alert_rows, order, 20, f"{run}/rows", f"{run}/checkpoint", "alerts")
     return sinks.read_output(spark, f"{run}/rows", ALERT_ROW_SCHEMA)
 
 
@@ -193,14 +214,19 @@ def rate_limited_replay(spark: SparkSession, base_dir: str, max_messages: int =
         files = f"{run}/{name}/files"
         replay.write_replay_files(common.table(spark, base_dir, name), files, max_messages)
         stream = stream_folder(spark, files, schemas.MESSAGES, max_files_per_trigger=1)
-        jobs.replay_report_job(stream, f"{run}/{name}/report", f"{run}/{name}/checkpoint")
+        with _sized(spark, base_dir, name):
+            jobs.replay_report_job(stream, f"{run}/{name}/report", f"{run}/{name}/checkpoint")
         report = spark.read.parquet(f"{run}/{name}/report")
         reports.append(report.select(F.lit(name).alias("topic"), "batch_id", "n_rows"))
     return reports[0].unionByName(reports[1])
 
 
-def late_data_drop(spark: SparkSession, base_dir: str, batch_messages: int = REPLAY_BATCH_MESSAGES) -> DataFrame:
-    """Replay the readings topic in arrival order through the windowed means.
+# Arrival-ordered slices the readings topic is replayed in to expose late data.
+LATE_DATA_SLICES = 12
+
+
+def late_data_drop(spark: SparkSession, base_dir: str, slices: int = LATE_DATA_SLICES) -> DataFrame:
+    """Replay the readings topic in arrival order, in ``slices`` micro-batches, through the windowed means.
 
     Readings that arrive after all their windows were emitted are dropped
     without a side output; per micro-batch the report gives the input rows,
@@ -208,10 +234,13 @@ def late_data_drop(spark: SparkSession, base_dir: str, batch_messages: int = REP
     """
     run = new_run_dir(spark, "late_data_drop")
     files = f"{run}/files"
-    replay.write_replay_files(common.table(spark, base_dir, common.READINGS_TOPIC), files, batch_messages)
+    landed = common.table(spark, base_dir, common.READINGS_TOPIC)
+    per_slice = max(1, -(-landed.count() // slices))
+    replay.write_replay_files(landed, files, per_slice)
     stream = stream_folder(spark, files, schemas.MESSAGES, max_files_per_trigger=1)
     readings = jobs.readings_for_windows(stream)
-    query = jobs.closed_windows_job(readings, f"{run}/windows", f"{run}/checkpoint", preview_rows=0)
+    with _sized(spark, base_dir, common.READINGS_TOPIC):
+        query = jobs.closed_windows_job(readings, f"{run}/windows", f"{run}/checkpoint", preview_rows=0)
     rows = []
     for progress in query.recentProgress:
         p = json.loads(progress.json) if hasattr(progress, "json") else progress

@@ -2,6 +2,7 @@
 
 import os
 import uuid
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -40,3 +41,31 @@ def ensure_workers_import_package(spark: SparkSession) -> None:
     current = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
     if root not in current:
         env["PYTHONPATH"] = os.pathsep.join([root, *current])
+
+
+SHUFFLE_PARTITIONS_CONF = "spark.sql.shuffle.partitions"
+
+
+def stateful_partitions(spark: SparkSession, input_bytes: int) -> int:
+    """State partitions for a streaming query over ``input_bytes`` of input.
+
+    At least one per task slot, about one per 64 MB of input, at most sixteen
+    per slot.  A stateful query keeps the count of its first run.
+    """
+    slots = spark.sparkContext.defaultParallelism
+    return int(max(slots, min(input_bytes // (64 << 20), 16 * slots)))
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, n: int):
+    """Run a block with ``spark.sql.shuffle.partitions`` set to ``n``, then restore it.
+
+    Streaming queries snapshot the session configuration when they start, so
+    this sizes the state of a query started (and drained) inside the block.
+    """
+    old = spark.conf.get(SHUFFLE_PARTITIONS_CONF)
+    spark.conf.set(SHUFFLE_PARTITIONS_CONF, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS_CONF, old)
