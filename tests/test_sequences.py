@@ -90,3 +90,22 @@ def test_hourly_median_is_exact(spark, sf001):
         med = None if n == 0 else (vals[n // 2] if n % 2 else (vals[n // 2 - 1] + vals[n // 2]) / 2)
         expected.append((hour.to_pydatetime(), n, med))
     assert rows(sensors.hourly_median(df)) == normalized(expected)
+
+
+def test_ewma_across_many_arrow_batches(spark, sf001):
+    df, pdf = _readings(spark, sf001)
+    expected = []
+    for sid, g in pdf.groupby("sensor_id", sort=False):
+        y = None
+        for t, x in zip(g["timestamp"], g["temperature"]):
+            if x is None or not math.isfinite(x):
+                continue
+            y = x if y is None else 0.3 * x + 0.7 * y
+            expected.append((sid, t, x, y))
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        got = rows(sensors.smoothed(df, alpha=0.3), digits=6)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+    assert got == normalized(expected, 6)
