@@ -4,6 +4,8 @@ Each function takes a SparkSession and the folder holding the tables and
 returns a DataFrame; nothing is collected on the driver.
 """
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -155,6 +157,12 @@ SERIES_START = "2025-03-03 00:00:00"
 SERIES_END = "2025-03-10 00:00:00"
 
 
+def _utc_micros(text: str) -> int:
+    """Microseconds since the epoch of ``yyyy-MM-dd HH:mm:ss`` read as UTC."""
+    t = dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S").replace(tzinfo=dt.timezone.utc)
+    return int(t.timestamp()) * 1_000_000
+
+
 def window_series(
     spark: SparkSession,
     averages: DataFrame,
@@ -163,15 +171,17 @@ def window_series(
     size: int = win.DEFAULT_SIZE_SECONDS,
     slide: int = win.DEFAULT_SLIDE_SECONDS,
 ) -> DataFrame:
-    """Every window start of the period, left-joined with the window means."""
-    bounds = spark.range(1).select(
-        F.unix_micros(F.make_timestamp(*_utc_parts(period_start))).alias("s"),
-        F.unix_micros(F.make_timestamp(*_utc_parts(period_end))).alias("e"),
-    )
+    """Every window start of the period, left-joined with the window means.
+
+    The starts are generated by ``spark.range`` over window indexes, so the
+    series is spread over tasks however long the period is.
+    """
     slide_us = slide * 1_000_000
-    series = bounds.select(
-        F.explode(F.sequence(F.col("s"), F.col("e") - F.lit(1), F.lit(slide_us))).alias("us")
-    ).select(F.timestamp_micros("us").alias("window_start"))
+    first = -(-_utc_micros(period_start) // slide_us)
+    stop = -(-_utc_micros(period_end) // slide_us)
+    series = spark.range(first, stop).select(
+        F.timestamp_micros(F.col("id") * F.lit(slide_us)).alias("window_start")
+    )
     series = series.withColumn("window_end", F.col("window_start") + F.expr(f"INTERVAL {size} SECONDS"))
     joined = series.join(
         averages.select("window_start", "t_avg", "h_avg", F.lit(True).alias("has_data")),
@@ -184,13 +194,6 @@ def window_series(
     )
 
 
-def _utc_parts(text: str):
-    date, time = text.split(" ")
-    y, mo, d = (int(x) for x in date.split("-"))
-    h, mi, s = (int(x) for x in time.split(":"))
-    return [F.lit(y), F.lit(mo), F.lit(d), F.lit(h), F.lit(mi), F.lit(s), F.lit("UTC")]
-
-
 def window_series_filled(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gap-free series of window means over the reporting period, empty windows marked."""
     return window_series(spark, _window_averages(spark, base_dir), SERIES_START, SERIES_END)
