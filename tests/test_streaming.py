@@ -5,6 +5,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from helpers import normalized, rows
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from thermalert import schemas
 from thermalert.plans import alerting, common, messages, sensors, streams
@@ -13,6 +14,7 @@ from thermalert.sources.tables import stream_folder, stream_messages
 from thermalert.streaming import jobs, sinks
 
 BASE = dt.datetime(2024, 1, 1)
+T_WITH_BATCH = T.StructType([*schemas.ALERTS.fields, T.StructField("batch_id", T.LongType())])
 MESSAGE_ARROW = pa.schema(
     [
         ("msg_id", pa.int64()),
@@ -48,6 +50,8 @@ def _drop_batch(folder, batch, readings, start_id):
     os.utime(path, (1_000_000 + batch, 1_000_000 + batch))
 
 
+
+
 def _window_rows(spark, path):
     out = sinks.read_output(spark, path, streams.WINDOW_WITH_BATCH)
     return sorted(
@@ -186,3 +190,51 @@ def test_time_ordered_batches_equal_the_batch_result(spark, sf001, scratch):
     got = rows(sinks.read_output(spark, out, streams.WINDOW_SCHEMA))
     cutoff = common.decoded_readings(spark, sf001).agg(F.max("timestamp")).collect()[0][0] - dt.timedelta(seconds=10)
     assert got == rows(alerting.window_averages(spark, sf001).where(F.col("window_end") <= F.lit(cutoff)))
+
+
+def _drop_readings(folder, name, readings, start_id, mtime):
+    """One landed file of reading messages: (second, temperature, humidity)."""
+    records = []
+    for i, (second, temperature, humidity) in enumerate(readings):
+        ts = f"{(BASE + dt.timedelta(seconds=second)):%Y-%m-%d %H:%M:%S}"
+        payload = f'{{"sensor_id": 1, "timestamp": "{ts}", "temperature": {temperature}, "humidity": {humidity}}}'
+        records.append(
+            {
+                "msg_id": start_id + i, "topic": "readings", "kafka_partition": 0, "kafka_offset": start_id + i,
+                "broker_ts": dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc), "msg_key": None, "value": payload.encode(),
+            }
+        )
+    path = f"{folder}/{name}.parquet"
+    pq.write_table(pa.Table.from_pylist(records, MESSAGE_ARROW), path)
+    os.utime(path, (mtime, mtime))
+
+
+def test_windows_close_when_the_watermark_reaches_their_end(spark, scratch):
+    from thermalert.operators import events as ev
+
+    folder = f"{scratch}/in"
+    os.makedirs(folder)
+    # Six readings made up for the test: (second, temperature, humidity).
+    six = [(5, 26.0, 20.0), (25, 28.0, 30.0), (30, 36.0, 70.0), (59, 44.0, 80.0), (60, 42.0, 50.0), (100, 35.0, 50.0)]
+    _drop_readings(folder, "a", six, 0, 1_000_000)
+    out, ckpt = f"{scratch}/alerts", f"{scratch}/checkpoint"
+
+    def run():
+        stream = stream_folder(spark, folder, schemas.MESSAGES)
+        jobs.alert_job(stream, ev.shipped_rules(spark), out, ckpt)
+        got = sinks.read_output(spark, out, T_WITH_BATCH)
+        return sorted((r["batch_id"], int((r["window_start"] - BASE).total_seconds()), r["code"]) for r in got.collect())
+
+    first = run()
+    assert [(s, c) for _, s, c in first] == [(-30, "101"), (-30, "103"), (30, "102"), (30, "104")]
+    assert run() == first
+    _drop_readings(folder, "b", [(160, 30.0, 50.0)], 10, 1_000_001)
+    later = [(s, c) for b, s, c in run() if (b, s, c) not in first]
+    # [60, 120) and [90, 150) close at watermark 150; neither alerts under the shipped rules.
+    assert later == []
+    windows = f"{scratch}/windows2"
+    stream = stream_folder(spark, folder, schemas.MESSAGES)
+    jobs.closed_windows_job(jobs.readings_for_windows(stream), windows, f"{scratch}/checkpoint2", preview_rows=0)
+    got = sorted(int((r["window_start"] - BASE).total_seconds()) for r in
+                 sinks.read_output(spark, windows, streams.WINDOW_SCHEMA).collect())
+    assert got == [-30, 0, 30, 60, 90]
