@@ -509,3 +509,16 @@ def test_daily_and_hour_of_day_profiles_and_trend(spark, base):
         slope = ((x - x.mean()) * (y - y.mean())).sum() / ((x - x.mean()) ** 2).sum()
         exp_trend.append((sid, len(g), slope))
     assert_rows_close(rows(sensors.sensor_temperature_trend(spark, base), digits=15), [tuple(map(_py, r)) for r in exp_trend], rel=1e-6, abs_tol=1e-6)
+
+
+def test_alert_flapping(spark, base):
+    episodes = alerting.alert_episodes(spark, base).toPandas()
+    episodes["hour"] = episodes["episode_start"].dt.floor("h")
+    expected = []
+    for (code, message, hour), g in episodes.groupby(["code", "message", "hour"]):
+        if len(g) >= 3:
+            expected.append(
+                (code, message, hour.to_pydatetime(), len(g), int(g["n_windows"].sum()),
+                 g["episode_start"].min().to_pydatetime(), g["episode_end"].max().to_pydatetime())
+            )
+    assert rows(alerting.alert_flapping(spark, base)) == normalized(expected)

@@ -126,3 +126,23 @@ def reconcile(published: DataFrame, recomputed: DataFrame, windows: DataFrame) -
     return scoped.select(
         *ALERT_KEY, status.alias("status"), "pub_t_avg", "pub_h_avg", "new_t_avg", "new_h_avg"
     )
+
+
+def flapping(episodes: DataFrame, min_episodes: int = 3) -> DataFrame:
+    """Rules whose alerts start and clear at least ``min_episodes`` times within one UTC hour.
+
+    Episodes are counted by the hour of their start; a rule flapping like
+    this usually needs wider bounds or a hysteresis band.
+    """
+    us = F.unix_micros("episode_start")
+    hour = F.timestamp_micros(us - F.pmod(us, F.lit(3_600_000_000)))
+    return (
+        episodes.groupBy("code", "message", hour.alias("hour_start"))
+        .agg(
+            F.count(F.lit(1)).alias("n_episodes"),
+            F.sum("n_windows").alias("n_windows"),
+            F.min("episode_start").alias("first_start"),
+            F.max("episode_end").alias("last_end"),
+        )
+        .where(F.col("n_episodes") >= min_episodes)
+    )

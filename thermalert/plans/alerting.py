@@ -14,7 +14,7 @@ from thermalert.operators import events as ev
 from thermalert.operators import rules as rl
 from thermalert.operators import windows as win
 from thermalert.operators.alerts import alert_episodes as _episodes
-from thermalert.operators.alerts import codes_per_window, hits_per_rule
+from thermalert.operators.alerts import codes_per_window, flapping, hits_per_rule
 from thermalert.plans import common
 
 ALERT_VALUE_COLUMNS = [*rl.ALERT_COLUMNS, "value"]
@@ -152,6 +152,11 @@ def alert_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
     return _episodes(window_alerts(spark, base_dir), step_seconds=win.DEFAULT_SLIDE_SECONDS)
 
 
+def alert_flapping(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rules that fire and clear three or more times within one UTC hour."""
+    return flapping(alert_episodes(spark, base_dir))
+
+
 # Default reporting period of the gap-free window series (UTC).
 SERIES_START = "2025-03-03 00:00:00"
 SERIES_END = "2025-03-10 00:00:00"
