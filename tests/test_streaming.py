@@ -238,3 +238,27 @@ def test_windows_close_when_the_watermark_reaches_their_end(spark, scratch):
     got = sorted(int((r["window_start"] - BASE).total_seconds()) for r in
                  sinks.read_output(spark, windows, streams.WINDOW_SCHEMA).collect())
     assert got == [-30, 0, 30, 60, 90]
+
+
+def test_reading_files_inspectors_and_replays(spark, sf001):
+    from thermalert.operators import rules as rl
+    from thermalert.operators import windows as win
+
+    typed = spark.read.parquet(f"{sf001}/sensor_readings.parquet")
+    cutoff = typed.agg(F.max("timestamp")).collect()[0][0] - dt.timedelta(seconds=10)
+    batch = rl.match_rules(win.window_means(typed), common.rules(spark, sf001))
+    got = streams.alert_job_reading_files(spark, sf001)
+    assert rows(got.drop("value")) == rows(batch.where(F.col("window_end") <= F.lit(cutoff)))
+
+    assert rows(streams.inspect_readings(spark, sf001)) == rows(alerting.decode_readings(spark, sf001))
+    assert rows(streams.inspect_alerts(spark, sf001)) == rows(alerting.decode_alerts(spark, sf001))
+
+    report = streams.rate_limited_replay(spark, sf001, max_messages=200).collect()
+    for name in ("sensor_messages", "alert_messages"):
+        sizes = [r["n_rows"] for r in report if r["topic"] == name]
+        assert sum(sizes) == spark.read.parquet(f"{sf001}/{name}.parquet").count()
+        assert max(sizes) <= 200
+
+    late = streams.late_data_drop(spark, sf001).collect()
+    assert sum(r["input_rows"] for r in late) == spark.read.parquet(f"{sf001}/sensor_messages.parquet").count()
+    assert all(r["dropped_by_watermark"] >= 0 for r in late)
