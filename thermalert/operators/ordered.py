@@ -5,10 +5,12 @@ readings in time order.  A window partitioned by sensor alone would send a
 sensor holding a third of all rows to a single task.  Here each sensor's
 sequence is cut into time buckets: Spark windows run per (sensor, bucket),
 spread over many tasks, and whatever a bucket needs from earlier buckets
-(the previous row, a running maximum, the last few values, a smoothing
-carry) comes from a per-bucket summary that holds a handful of rows per
-bucket.  Only the summary is ever ordered per sensor, and its size depends
-on the time span covered, not on the number of readings.
+(the previous row, a running maximum, the last few values) comes from a
+per-bucket summary that holds a handful of rows per bucket.  Bucket widths
+adapt per sensor so that a bucket holds about a fixed number of rows; the
+summary therefore has roughly one row per that many readings, and only the
+summary is ever ordered per sensor.  Smoothing, whose recurrence never
+forgets, uses a range-partitioned scan with carries instead.
 """
 
 import numpy as np
