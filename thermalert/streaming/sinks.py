@@ -8,6 +8,7 @@ this makes every sink here exactly-once.
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +33,11 @@ def read_output(spark: SparkSession, path: str, schema) -> DataFrame:
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hadoop_path):
         return spark.createDataFrame([], schema)
-    df = spark.read.parquet(path)
+    try:
+        df = spark.read.parquet(path)
+    except AnalysisException:
+        # Only empty batches were written: the folder holds no data files.
+        return spark.createDataFrame([], schema)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
