@@ -16,7 +16,7 @@ from thermalert import schemas
 from thermalert.operators import events as ev
 from thermalert.plans import common
 from thermalert.session import new_run_dir, shuffle_partitions, stateful_partitions
-from thermalert.sources.tables import stream_folder, stream_messages, stream_table, table_path
+from thermalert.sources.tables import estimated_bytes, stream_folder, stream_messages, stream_table, table_path
 from thermalert.streaming import jobs, replay, sinks, tables
 
 ALERT_VALUE_SCHEMA = T.StructType([*schemas.ALERTS.fields, T.StructField("value", T.StringType())])
@@ -28,20 +28,17 @@ WINDOW_SCHEMA = T.StructType(
         T.StructField("h_avg", T.DoubleType()),
     ]
 )
-def _sized(spark: SparkSession, base_dir: str, *tables: str):
-    """Size the state of a streaming query by the tables it reads."""
-    size = sum(
-        int(str(spark.read.parquet(table_path(base_dir, t))._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-        for t in tables
-    )
-    return shuffle_partitions(spark, stateful_partitions(spark, size))
-
-
 WINDOW_WITH_BATCH = T.StructType([*WINDOW_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
 READING_ROW_SCHEMA = T.StructType([T.StructField("msg_id", T.LongType()), *schemas.READINGS.fields])
 ALERT_ROW_SCHEMA = T.StructType([T.StructField("msg_id", T.LongType()), *schemas.ALERTS.fields])
 
 
+def _sized(spark: SparkSession, base_dir: str, *names: str):
+    """Size the state of a streaming query by the tables it reads."""
+    size = sum(estimated_bytes(spark.read.parquet(table_path(base_dir, n))) for n in names)
+    return shuffle_partitions(spark, stateful_partitions(spark, size))
+
+
 def alert_job_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The streaming alerting job over the readings topic; alerts of closed windows, each once."""
     run = new_run_dir(spark, "alert_job_stream")

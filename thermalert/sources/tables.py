@@ -17,6 +17,11 @@ def table_path(base_dir: str, name: str) -> str:
 SPREAD_MIN_BYTES = 64 * 1024
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (file sizes for a plain scan)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def spread(df: DataFrame) -> DataFrame:
     """``df`` spread over all task slots when its scan yields fewer splits than slots.
 
@@ -27,8 +32,7 @@ def spread(df: DataFrame) -> DataFrame:
     round-robin repartition.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size >= SPREAD_MIN_BYTES and df.rdd.getNumPartitions() < slots:
+    if estimated_bytes(df) >= SPREAD_MIN_BYTES and df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)
     return df
 
