@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermalert.session import ensure_workers_import_package
+from thermalert.session import checkpointed, ensure_workers_import_package
 
 # Rows a per-key time bucket should hold when widths are chosen per key.
 DEFAULT_TARGET_ROWS = 1_000_000
@@ -54,7 +54,7 @@ def with_bucket(
     lineage so that upstream work (decoding, deduplication) runs once, and
     keeps the result if an executor is lost.
     """
-    base = df.checkpoint(eager=True)
+    base = checkpointed(df)
     if bucket_seconds:
         return base.withColumn(_B, bucket_of(F.col(ts), bucket_seconds))
     peaks = (
@@ -280,7 +280,7 @@ def ewma(df: DataFrame, key: str, ts: str, value: str, alpha: float) -> DataFram
     # Partition ids come from sampled range boundaries, which differ between
     # evaluations; a reliable checkpoint fixes one evaluation for both uses
     # below and keeps it if an executor is lost.
-    local = ordered_rows.mapInPandas(smooth, local_schema).checkpoint(eager=True)
+    local = checkpointed(ordered_rows.mapInPandas(smooth, local_schema))
     summary = local.groupBy(key, "_pid").agg(
         F.count(F.lit(1)).alias("_n"),
         F.max_by("_local", "_k").alias("_last"),

@@ -1,11 +1,13 @@
 """Session-level helpers: durable checkpoint location and Python worker setup."""
 
 import os
+import re
+import tempfile
 import uuid
 from contextlib import contextmanager
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
@@ -14,16 +16,29 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job state.
 
     Streaming checkpoints and landed outputs of the jobs live below it, so
-    they survive the loss of any executor or of the driver machine.
+    they survive the loss of any executor or of the driver machine.  A local
+    session that names none gets a fresh scratch folder.
     """
-    root = spark.conf.get(CHECKPOINT_DIR_CONF, None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_DIR_CONF, None) or context.getCheckpointDir()
+    if not root and re.match(r"local(\[|$)", context.master):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = context.getCheckpointDir()
     if not root:
         raise RuntimeError(
-            f"Set {CHECKPOINT_DIR_CONF} to a shared, durable folder before running streaming jobs"
+            f"Set {CHECKPOINT_DIR_CONF} to a shared, durable folder before running this job"
         )
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder, with its lineage cut."""
+    root, context = checkpoint_root(df.sparkSession), df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return df.checkpoint()
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the checkpoint root."""
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"

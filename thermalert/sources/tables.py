@@ -23,16 +23,17 @@ def estimated_bytes(df: DataFrame) -> int:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over all task slots when its scan yields fewer splits than slots.
+    """``df`` spread over all task slots when its whole scan is no larger than one ordinary split.
 
-    A table stored as one file with one row group is read by a single task,
-    which would then also run all decoding on one core.  Large tables have
-    many splits and tiny ones need no parallelism; both are left as they
-    are.  Column pruning and filters still reach the scan through the
-    round-robin repartition.
+    Such a table is often one file with one row group, which a single task
+    would read and then decode on one core.  Larger tables are never
+    reshuffled, however many slots the cluster has.  Column pruning and
+    filters still reach the scan through the round-robin repartition.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(df) >= SPREAD_MIN_BYTES and df.rdd.getNumPartitions() < slots:
+    spark = df.sparkSession
+    slots = spark.sparkContext.defaultParallelism
+    one_split = int(spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
+    if SPREAD_MIN_BYTES <= estimated_bytes(df) <= one_split and df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)
     return df
 
