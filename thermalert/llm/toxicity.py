@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from thermalert.llm.tables import corpus_table
 
-SAMPLE_ROWS = 10_000
+SAMPLE_ROWS = 5_000
 THRESHOLD = 0.7
 FEATURES = 1 << 18
 PREFIXES = range(3, 9)
@@ -75,15 +75,15 @@ def word_features(word: str) -> list[int]:
     return [zlib.crc32(name.encode()) % FEATURES for name in names]
 
 
-def _counted(words: set[str]) -> tuple[list[int], list[int]]:
+def _counted(words: set[str]) -> tuple[bytes, bytes]:
+    """Features and in how many of the words each occurs, as 32-bit numbers."""
     counts = Counter(f for w in words for f in word_features(w))
-    return list(counts), list(counts.values())
+    return np.array(list(counts), np.int32).tobytes(), np.array(list(counts.values()), np.float32).tobytes()
 
 
-_INTS = T.ArrayType(T.IntegerType())
 _EXAMPLE = T.StructType()
 for _name in ("features", "counts", "swapped_features", "swapped_counts"):
-    _EXAMPLE.add(_name, _INTS)
+    _EXAMPLE.add(_name, T.BinaryType())
 
 
 @F.pandas_udf(_EXAMPLE)
@@ -100,11 +100,11 @@ def _examples(texts: pd.Series) -> pd.DataFrame:
 class _Rows:
     """Sparse rows for sums over features and over rows."""
 
-    def __init__(self, features: list, values: list):
+    def __init__(self, features: pd.Series, values: pd.Series):
         self.n = len(features)
-        self.row = np.repeat(np.arange(self.n), [len(f) for f in features])
-        self.feature = np.concatenate([*features, np.zeros(0, int)]).astype(int)
-        self.value = np.concatenate([*values, np.zeros(0)])
+        self.row = np.repeat(np.arange(self.n, dtype=np.int32), [len(f) // 4 for f in features])
+        self.feature = np.frombuffer(b"".join(features), np.int32)
+        self.value = np.log1p(np.frombuffer(b"".join(values), np.float32))
 
     def keep(self, wanted: np.ndarray) -> None:
         k = wanted[self.feature]
@@ -124,25 +124,27 @@ def fit_examples(
 
     ``swap_penalty`` weighs the squared change of a text's score when its identity terms are swapped.
     """
-    texts = _Rows(list(examples.features), [np.log1p(c) for c in examples.counts])
+    texts = _Rows(examples.features, examples.counts)
+    wanted = np.bincount(texts.feature, minlength=FEATURES) >= 3
     swapped = examples[examples.swapped_features.map(len) > 0]
-    changes = _Rows(
-        [np.concatenate(f) for f in zip(swapped.features, swapped.swapped_features, strict=True)],
-        [np.concatenate([np.log1p(a), -np.log1p(b)]) for a, b in zip(swapped.counts, swapped.swapped_counts, strict=True)],
+    as_read, as_swapped = (
+        _Rows(swapped.features, swapped.counts),
+        _Rows(swapped.swapped_features, swapped.swapped_counts),
     )
-    wanted = np.bincount(texts.feature, minlength=FEATURES) >= 3
+    parts = (texts, as_read, as_swapped)
     share = np.where(toxic == 1, 3.0, 1.0)
     share = share / max(share.sum(), 1)
     weights, bias = np.zeros(FEATURES), -1.0
     for shrink in (sparsity, 0.0):
-        texts.keep(wanted)
-        changes.keep(wanted)
+        for part in parts:
+            part.keep(wanted)
         squares, bias_squares = np.full(FEATURES, 1e-8), 1e-8
         for _ in range(steps):
             error = (1 / (1 + np.exp(-bias - texts.times(weights))) - toxic) * share
             slope = texts.sums(error) + 1e-5 * weights
-            if changes.n:
-                slope += swap_penalty / changes.n * changes.sums(changes.times(weights))
+            if len(swapped):
+                change = as_read.times(weights) - as_swapped.times(weights)
+                slope += swap_penalty / len(swapped) * (as_read.sums(change) - as_swapped.sums(change))
             squares += slope**2
             rate = 0.1 / np.sqrt(squares)
             weights = weights - rate * slope * wanted
