@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermalert.llm.components import connected_components
@@ -34,6 +34,8 @@ from thermalert.session import checkpointed
 PERCENT = 75
 SKETCH_BITS = 20
 SLICES = 16
+# Up to this many document ids (16 MB) are broadcast to pick documents without a shuffle of their texts.
+BROADCAST_IDS = 1_000_000
 
 
 def _sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -54,11 +56,13 @@ def _read_sets(docs: DataFrame, words: int) -> DataFrame:
         counts = np.zeros(1 << SKETCH_BITS, np.int64)
         names = ["doc_id", "size", "set", "slice", "counts"]
         for batch in batches:
-            sizes, ids = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
+            sizes, ids, hashed = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64), []
             for i, own in _sets(batch, words):
                 if len(own):
                     sizes[i], ids[i] = len(own), _set_id(own)
-                    np.add.at(counts, own >> np.uint64(64 - SKETCH_BITS), 1)
+                    hashed.append((own >> np.uint64(64 - SKETCH_BITS)).astype(np.int32))
+            if hashed:
+                counts += np.bincount(np.concatenate(hashed), minlength=len(counts))
             none = pa.nulls(len(batch), pa.int32()), pa.nulls(len(batch), pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.array(ids), *none], names)
         parts = [part.tobytes() for part in np.split(counts, SLICES)]
@@ -168,12 +172,14 @@ def _linked_pairs(pairs: DataFrame, arrays: DataFrame, percent: int) -> DataFram
         return pd.Series(out, dtype=bool)
 
     side = lambda name, *columns: arrays.select(F.col("set").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
-    likely = (
+    likely = checkpointed(
         pairs.join(side("a", "bits", "size"), "a")
         .join(side("b", "bits", "size"), "b")
         .where(may_link("bits_a", "size_a", "bits_b", "size_b"))
         .select("a", "b")
     )
+    if not likely.take(1):
+        return likely
     with_arrays = likely.join(side("a", "shingles"), "a").join(side("b", "shingles"), "b")
     return with_arrays.where(do_link("shingles_a", "shingles_b")).select("a", "b")
 
@@ -184,13 +190,21 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     levels = frequency_levels(read.where("slice is not null").select("slice", "counts"))
     sets = read.where("slice is null").select("doc_id", "size", "set")
 
-    firsts = _first_shingles(docs, levels, words, percent).repartition("shingle")
-    shared = firsts.groupBy("shingle").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low < high")
-    tiles = checkpointed(firsts.join(shared.hint("shuffle_hash"), "shingle").select("shingle", "set", "size", "low").distinct())
+    tile = Window.partitionBy("shingle")
+    tiles = checkpointed(
+        _first_shingles(docs, levels, words, percent)
+        .withColumns({"low": F.min("set").over(tile), "high": F.max("set").over(tile)})
+        .where("low < high")
+        .select("shingle", "set", "size", "low")
+        .distinct()
+    )
 
     wanted = tiles.select("set").distinct()
     first_doc = sets.where("size > 0").groupBy("set").agg(F.min("doc_id").alias("doc_id")).join(wanted, "set", "left_semi")
-    arrays = checkpointed(_shingle_arrays(docs, first_doc.select("doc_id"), words).dropDuplicates(["set"]))
+    first_doc = checkpointed(first_doc.select("doc_id"))
+    if first_doc.count() <= BROADCAST_IDS:
+        first_doc = F.broadcast(first_doc)
+    arrays = checkpointed(_shingle_arrays(docs, first_doc, words))
 
     one_each = tiles.where("low < set").groupBy(F.col("set").alias("a")).agg(F.min("low").alias("b"))
     found = checkpointed(_linked_pairs(one_each, arrays, percent))

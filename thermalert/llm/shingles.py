@@ -22,22 +22,37 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-def _powers(n: int) -> np.ndarray:
-    out = np.full(n, _PLACE, np.uint64)
-    out[:1] = 1
-    return np.multiply.accumulate(out)
+_tables = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+
+
+def _powers(n: int) -> list[np.ndarray]:
+    """At least ``n`` powers of the multiplier, and of its inverse; kept for the next text."""
+    if len(_tables[0]) < n:
+        inverse = np.uint64(pow(int(_PLACE), -1, 1 << 64))
+        for i, base in enumerate((_PLACE, inverse)):
+            steps = np.full(1 << (n - 1).bit_length(), base, np.uint64)
+            steps[0] = 1
+            _tables[i] = np.multiply.accumulate(steps)
+    return _tables
 
 
 def word_hashes(data: np.ndarray) -> np.ndarray:
-    """The hash of every word in the bytes of a text."""
-    inside = np.flatnonzero(~_SPACE[data])
-    if not len(inside):
+    """The hash of every word in the bytes of a text.
+
+    Each is a sum over the word's bytes of their numbers times powers of the
+    multiplier, taken from running sums over the whole text.
+    """
+    size = len(data)
+    inside = np.zeros(size + 2, bool)
+    np.logical_not(_SPACE[data], out=inside[1:-1])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    if not len(starts):
         return np.zeros(0, np.uint64)
-    first = np.flatnonzero(np.diff(inside, prepend=-2) > 1)
-    lengths = np.diff(first, append=len(inside))
-    place = np.arange(len(inside)) - np.repeat(first, lengths)
-    values = _BYTE[data[inside]] * _powers(int(lengths.max()))[place]
-    return mix(np.add.reduceat(values, first) + lengths.astype(np.uint64))
+    powers, inverses = _powers(size)
+    sums = np.zeros(size + 1, np.uint64)
+    np.cumsum(_BYTE[data] * powers[:size], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
 
 
 def shingle_set(data: np.ndarray, words: int = WORDS) -> np.ndarray:
