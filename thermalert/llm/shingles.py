@@ -67,4 +67,5 @@ def shingle_set(data: np.ndarray, words: int = WORDS) -> np.ndarray:
     out = np.full(len(hashes) - length + 1, length, np.uint64)
     for i in range(length):
         out = out * _NEXT + hashes[i : i + len(out)]
-    return np.unique(mix(out))
+    out = np.sort(mix(out))
+    return out[np.concatenate([[True], out[1:] != out[:-1]])]
