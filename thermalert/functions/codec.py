@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from thermalert.functions import timeparse
 
-_CORRUPT = "_corrupt"
-_PARSE_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 _READING_FIELDS = "sensor_id VARIANT, timestamp VARIANT, temperature VARIANT, humidity VARIANT"
 _ALERT_FIELDS = "window VARIANT, t_avg VARIANT, h_avg VARIANT, code VARIANT, message VARIANT"
 
@@ -53,12 +52,15 @@ def _once(df: DataFrame, name: str, expr: Column) -> DataFrame:
 
 
 def _parsed(df: DataFrame, value: str, fields: str) -> DataFrame:
-    """Parse the payload once into ``_p`` and flag whether it was one JSON object."""
-    parsed = _once(
-        df, "_p", F.from_json(payload_text(F.col(value)), f"{fields}, {_CORRUPT} STRING", _PARSE_OPTIONS)
-    )
-    is_object = F.coalesce(F.col("_p").isNotNull() & F.col(f"_p.{_CORRUPT}").isNull(), F.lit(False))
-    return parsed.withColumn("is_object", is_object)
+    """Parse the payload once into ``_p`` and flag whether it was one JSON object.
+
+    The text is parsed as the only element of a list: the parser stops after
+    one value, so text that follows an object would otherwise go unnoticed.
+    """
+    as_list = F.concat(F.lit("["), payload_text(F.col(value)), F.lit("]"))
+    parsed = _once(df, "_l", F.from_json(as_list, f"ARRAY<STRUCT<{fields.replace(' VARIANT', ': VARIANT')}>>", _PARSE_OPTIONS))
+    only = F.when(F.size("_l") == 1, F.get("_l", F.lit(0)))
+    return parsed.withColumn("_p", only).withColumn("is_object", F.col("_p").isNotNull())
 
 
 def with_reading_fields(df: DataFrame, value: str = "value") -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Exact arithmetic on decimal forms: values keep six decimals, which covers
-# sensor precision; anything beyond this range falls back to double arithmetic.
-EXACT_DECIMAL = "decimal(18,6)"
+# Exact arithmetic on decimal forms, up to 10^20 with 18 decimals; a group with
+# anything beyond that range falls back to double arithmetic.
+EXACT_DECIMAL = "decimal(38,18)"
 
 
 def finite(x: Column) -> Column:
@@ -30,7 +30,7 @@ def rounded_mean(x: Column, digits: int = 1) -> Column:
     exact = value.try_cast(EXACT_DECIMAL)
     return F.when(
         F.count(value) == F.count(exact),
-        F.round(F.avg(exact), digits).cast("double"),
+        F.coalesce(F.round(F.try_avg(exact), digits).cast("double"), F.round(F.avg(value), digits)),
     ).otherwise(F.round(F.avg(value), digits))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from thermalert import schemas
 from thermalert.operators import events as ev
 from thermalert.plans import common
-from thermalert.session import new_run_dir, shuffle_partitions, stateful_partitions
+from thermalert.session import new_run_dir, session_settings, shuffle_partitions, stateful_partitions
 from thermalert.sources.tables import estimated_bytes, stream_folder, stream_messages, stream_table, table_path
 from thermalert.streaming import jobs, replay, sinks, tables
 
@@ -220,6 +220,7 @@ def rate_limited_replay(spark: SparkSession, base_dir: str, max_messages: int =
 
 # Arrival-ordered slices the readings topic is replayed in to expose late data.
 LATE_DATA_SLICES = 12
+PROGRESS_CONF = "spark.sql.streaming.numRecentProgressUpdates"
 
 
 def late_data_drop(spark: SparkSession, base_dir: str, slices: int = LATE_DATA_SLICES) -> DataFrame:
@@ -233,10 +234,12 @@ def late_data_drop(spark: SparkSession, base_dir: str, slices: int = LATE_DATA_S
     files = f"{run}/files"
     landed = common.table(spark, base_dir, common.READINGS_TOPIC)
     per_slice = max(1, -(-landed.count() // slices))
-    replay.write_replay_files(landed, files, per_slice)
+    n_files = replay.write_replay_files(landed, files, per_slice)
     stream = stream_folder(spark, files, schemas.MESSAGES, max_files_per_trigger=1)
     readings = jobs.readings_for_windows(stream)
-    with _sized(spark, base_dir, common.READINGS_TOPIC):
+    # Progress of every batch is read afterwards; a replay file is one batch, and one more closes the last windows.
+    keep_progress = {PROGRESS_CONF: str(2 * n_files + 10)}
+    with _sized(spark, base_dir, common.READINGS_TOPIC), session_settings(spark, keep_progress):
         query = jobs.closed_windows_job(readings, f"{run}/windows", f"{run}/checkpoint", preview_rows=0)
     rows = []
     for progress in query.recentProgress:

@@ -71,6 +71,19 @@ def stateful_partitions(spark: SparkSession, input_bytes: int) -> int:
     return int(max(slots, min(input_bytes // (64 << 20), 16 * slots)))
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]):
+    """Run a block with ``settings``, then restore what was set before."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 @contextmanager
 def shuffle_partitions(spark: SparkSession, n: int):
     """Run a block with ``spark.sql.shuffle.partitions`` set to ``n``, then restore it.
