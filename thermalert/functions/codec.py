@@ -39,6 +39,19 @@ def variant_double(v: Column) -> Column:
     return F.when(_is_number(_kind(v)), F.try_variant_get(v, "$", "double"))
 
 
+def _text_or_number(payload: Column, name: str, v: Column, kind: Column) -> Column:
+    """A JSON string unchanged or a JSON number as it is written; null for anything else.
+
+    Parsing rewrites numbers such as ``7.0`` and ``1e3``, so these are looked
+    up in the payload: the last number after the field's name that has the
+    parsed value.
+    """
+    text = F.try_variant_get(v, "$", "string")
+    written = F.regexp_extract_all(payload_text(payload), F.lit(rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(written, lambda t: t.try_cast("double") == F.try_variant_get(v, "$", "double"))
+    return F.when(kind.isin("STRING", "BIGINT"), text).when(_is_number(kind), F.coalesce(F.try_element_at(same, F.lit(-1)), text))
+
+
 def _once(df: DataFrame, name: str, expr: Column) -> DataFrame:
     """Add ``expr`` as column ``name``, evaluated exactly once per row.
 
@@ -97,10 +110,7 @@ def with_reading_fields(df: DataFrame, value: str = "value") -> DataFrame:
     timestamp = F.coalesce(
         timeparse.parse_reading_time(k("ts_text")), timeparse.epoch_seconds_time(k("ts_seconds"))
     )
-    sensor_id = F.when(
-        (k("sensor_id") == "STRING") | _is_number(k("sensor_id")),
-        F.try_variant_get(v("sensor_id"), "$", "string"),
-    )
+    sensor_id = _text_or_number(F.col(value), "sensor_id", v("sensor_id"), k("sensor_id"))
     obj = F.col("is_object")
     fields = _once(
         kinds,
@@ -155,9 +165,7 @@ def with_alert_fields(df: DataFrame, value: str = "value") -> DataFrame:
     def measure(name: str) -> Column:
         return F.when(_is_number(k(name)), F.try_variant_get(F.col(f"_p.{name}"), "$", "double"))
 
-    code = F.when(
-        (k("code") == "STRING") | _is_number(k("code")), F.try_variant_get(F.col("_p.code"), "$", "string")
-    )
+    code = _text_or_number(F.col(value), "code", F.col("_p.code"), k("code"))
     message = F.when(k("message") == "STRING", F.try_variant_get(F.col("_p.message"), "$", "string"))
     obj = F.col("is_object")
     return kinds.select(
@@ -172,6 +180,10 @@ def with_alert_fields(df: DataFrame, value: str = "value") -> DataFrame:
     )
 
 
+# A mean that is no finite number, which is written with quotes; quotes within a string are escaped, so none matches.
+_QUOTED_MEAN = r'("[th]_avg":)"(NaN|-?Infinity)"'
+
+
 def encode_alert(
     window_start: Column,
     window_end: Column,
@@ -184,7 +196,8 @@ def encode_alert(
     """The published alert JSON: ``{"window":{"start","end"},"t_avg","h_avg","code","message"}``.
 
     Times are ISO-8601 UTC with milliseconds and ``Z``; null fields are left
-    out, and the window is left out when both of its times are null.
+    out, and the window is left out when both of its times are null.  NaN is
+    written bare, as the readings have it.
     ``leading`` adds fields before the window, such as the sensor id of a
     per-sensor alert.
     """
@@ -200,9 +213,8 @@ def encode_alert(
         code.alias("code"),
         message.alias("message"),
     )
-    return F.to_json(
-        record, {"timestampFormat": timeparse.ALERT_TIME_FORMAT, "timeZone": "UTC"}
-    )
+    text = F.to_json(record, {"timestampFormat": timeparse.ALERT_TIME_FORMAT, "timeZone": "UTC"})
+    return F.regexp_replace(text, _QUOTED_MEAN, "$1$2")
 
 
 def json_string_literal(text: Column) -> Column:
@@ -212,7 +224,7 @@ def json_string_literal(text: Column) -> Column:
 
 
 # Plain decimal integer that fits a signed 64-bit number, without a leading zero.
-_PLAIN_INTEGER = r"^(0|[1-9][0-9]{0,18})$"
+_PLAIN_INTEGER = r"^(0|[1-9][0-9]{0,18})\z"
 
 
 def encode_reading(sensor_id: Column, ts: Column, temperature: Column, humidity: Column) -> Column:

@@ -8,10 +8,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Wire format of the sensors: "2025-03-03 10:00:05", no zone.
-PLAIN_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+PLAIN_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 # ISO-8601 with optional fraction and optional offset or Z.
-ISO_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
-ISO_WITH_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
+ISO_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?\z"
+ISO_WITH_ZONE = r"(Z|[+-]\d{2}:\d{2})\z"
 
 # Epoch seconds accepted as event times: years 0001 to 9999.
 MIN_EPOCH_SECONDS = -62135596800
@@ -43,14 +43,14 @@ def epoch_seconds_time(seconds: Column) -> Column:
     )
 
 
-def utc_wall_clock(ts: Column) -> Column:
-    """The instant shifted so that formatting in the session zone shows UTC."""
-    return F.to_utc_timestamp(ts, F.current_timezone())
-
-
 def format_reading_time(ts: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` in UTC, fractions of a second dropped."""
-    return F.date_format(utc_wall_clock(ts), READING_TIME_FORMAT)
+    """``yyyy-MM-dd HH:mm:ss`` in UTC, fractions of a second dropped.
+
+    ``to_csv`` takes the zone as an option; ``date_format`` would use the
+    session's, where some UTC times do not exist.
+    """
+    text = F.to_csv(F.struct(ts), {"timestampFormat": READING_TIME_FORMAT, "timeZone": "UTC"})
+    return F.when(ts.isNotNull(), text)
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:

@@ -179,45 +179,16 @@ def with_rolling_mean(df: DataFrame, key: str, ts: str, value: str, preceding: i
     )
 
 
-def _chunk_rows(decay: float) -> int:
-    """Rows per vectorised block, so that ``decay ** -rows`` stays far from overflow."""
-    if decay <= 0.0 or decay >= 1.0:
-        return 4096
-    return int(min(4096, max(1, 250.0 / -np.log10(decay))))
-
-
 def segmented_ewma(x: np.ndarray, starts: np.ndarray, alpha: float, carry: float | None = None) -> np.ndarray:
-    """EWMA that restarts at every ``starts`` row, vectorised in blocks.
-
-    Within a block, ``y_k = decay**k * sum_j c_j * decay**-j`` with
-    ``c_j = x_j`` at a restart and ``alpha * x_j`` elsewhere; rows that
-    continue a sequence from the previous block add
-    ``decay**(k + 1) * y_prev``; ``carry`` is that previous value for rows
-    before the first restart.  The largest terms are always the newest, so
-    rounding stays at the level of the values themselves.
+    """EWMA that restarts at every ``starts`` row.
+
+    ``carry`` is the mean before the first row, for rows that come before the
+    first restart.
     """
-    n = len(x)
-    out = np.empty(n, dtype="float64")
-    if n == 0:
-        return out
-    decay = 1.0 - alpha
-    if decay <= 0.0:
-        return x.astype("float64").copy()
-    c = np.where(starts, x, alpha * x)
-    block = _chunk_rows(decay)
-    for lo in range(0, n, block):
-        hi = min(lo + block, n)
-        e = np.arange(hi - lo, dtype="float64")
-        cum = np.cumsum(c[lo:hi] * decay ** (-e))
-        idx = np.where(starts[lo:hi], np.arange(hi - lo), -1)
-        seg = np.maximum.accumulate(idx)
-        before = np.where(seg > 0, cum[np.maximum(seg - 1, 0)], 0.0)
-        y = decay**e * (cum - before)
-        if carry is not None:
-            y = np.where(seg < 0, y + decay ** (e + 1) * carry, y)
-        out[lo:hi] = y
-        carry = y[-1]
-    return out
+    values = x.astype("float64")
+    if carry is not None and len(x):
+        values[0] = alpha * x[0] + (1.0 - alpha) * carry
+    return pd.Series(values).groupby(np.cumsum(starts)).ewm(alpha=alpha, adjust=False).mean().to_numpy()
 
 
 def ewma(df: DataFrame, key: str, ts: str, value: str, alpha: float) -> DataFrame:

@@ -145,7 +145,7 @@ def latest_reading_stream(spark: SparkSession, base_dir: str) -> DataFrame:
         T.StructField("temperature", T.DoubleType()),
         T.StructField("humidity", T.DoubleType()),
     ])
-    return sinks.read_output(spark, f"{run}/latest", schema)
+    return sinks.read_output(spark, tables.newest_version(spark, f"{run}/latest") or f"{run}/latest", schema)
 
 
 def land_readings_stream(spark: SparkSession, base_dir: str) -> DataFrame:
