@@ -5,7 +5,8 @@ overlap.  In each shard every vector is joined to near ones that do not lie
 behind one another (robust pruning), and the neighbour lists of all shards are
 united.  Every vector then searches each of its shards: it walks greedily from
 the shard's medoid, and from where it ends expands over all neighbours within
-range.  Each pair found is verified by its cosine in double precision.
+range.  Each pair found is verified by its cosine in double precision, then
+counted and joined to its group within the shard; pairs are not written out.
 
 The search is approximate: pairs may be missed, none is wrong.  Equal vectors
 count as one node, so copies are not expanded into pairs.  Vectors that are
@@ -13,6 +14,8 @@ null, zero, or hold null or non-finite components link with nothing.  Extra
 columns are ignored.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -66,16 +69,14 @@ def robust_neighbours(vectors: np.ndarray) -> list[np.ndarray]:
     return out
 
 
-def search_shard(vectors: np.ndarray, neighbours: list[np.ndarray], cosine: float) -> list[tuple[int, int]]:
-    """Pairs of vectors within range that the graph leads to."""
+def search_shard(vectors: np.ndarray, neighbours: list[np.ndarray], cosine: float) -> Iterator[tuple[int, np.ndarray]]:
+    """For each vector, the others within range that the graph leads to."""
     n = len(vectors)
-    backward: list[list[int]] = [[] for _ in range(n)]
-    for i, own in enumerate(neighbours):
-        for j in own:
-            backward[j].append(i)
-    graph = [np.unique(np.concatenate([own, np.array(back, int)])).astype(int) for own, back in zip(neighbours, backward, strict=True)]
+    start, end = np.repeat(np.arange(n), [len(own) for own in neighbours]), np.concatenate(neighbours)
+    edges = np.unique(np.concatenate([start * n + end, end * n + start]))
+    graph = np.split(edges % n, np.searchsorted(edges, np.arange(1, n) * n))
     medoid = int(np.argmax(vectors @ vectors.mean(axis=0)))
-    pairs = []
+    seen = np.zeros(n, bool)
     for query in range(n):
         v, at = vectors[query], medoid
         here = float(vectors[at] @ v)
@@ -84,23 +85,37 @@ def search_shard(vectors: np.ndarray, neighbours: list[np.ndarray], cosine: floa
             if near.max() <= here:
                 break
             at, here = int(graph[at][near.argmax()]), float(near.max())
-        seen, front = {at, query}, [at, query]
-        while front:
-            around = np.array(sorted({int(j) for i in front for j in graph[i]} - seen), int)
-            seen.update(around.tolist())
+        front = np.unique([at, query])
+        visited, found = [front], [np.array([at] if at != query and here >= cosine else [], int)]
+        while len(front):
+            seen[visited[-1]] = True
+            around = np.unique(np.concatenate([graph[i] for i in front]))
+            around = around[~seen[around]]
+            visited.append(around)
             near = vectors[around] @ v
-            front = around[near >= cosine - SLACK].tolist()
-            pairs += [(query, j) for j in around[near >= cosine].tolist()]
-        if at != query and here >= cosine:
-            pairs.append((query, at))
-    return pairs
+            front = around[near >= cosine - SLACK]
+            found.append(around[near >= cosine])
+        seen[np.concatenate(visited)] = False
+        yield query, np.concatenate(found)
+
+
+def _roots(parent: np.ndarray, items: np.ndarray) -> np.ndarray:
+    while not np.array_equal(above := parent[items], items):
+        items = above
+    return items
 
 
-def find_links(nodes: DataFrame, cosine: float = COSINE) -> DataFrame:
-    """Pairs ``a`` < ``b`` of the ``node`` ids whose unit ``vector`` are within range."""
+def count_links(nodes: DataFrame, cosine: float = COSINE) -> DataFrame:
+    """Links of each ``node`` by its unit ``vector``, a row for every shard it is in.
+
+    ``others`` sums the ``copies`` of the nodes it links with, each pair in
+    only one of the shards that both are in.  ``root`` is a node that links
+    lead to, the same for all that are linked within the shard; so a group of
+    near copies takes as many rows as it has members, not as it has pairs.
+    """
     n = nodes.count()
     if n < 2:
-        return nodes.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
+        return nodes.select("node", F.lit(0).cast("long").alias("others"), F.col("node").alias("root"))
     sample = nodes.orderBy(F.xxhash64("node")).limit(SAMPLE_ROWS).select("vector").toPandas()
     centres = cluster_centres(np.stack(sample.vector), -(-OVERLAP * n // SHARD_ROWS))
     shared = nodes.sparkSession.sparkContext.broadcast(centres)
@@ -110,7 +125,8 @@ def find_links(nodes: DataFrame, cosine: float = COSINE) -> DataFrame:
         cosines = np.stack(vectors) @ shared.value.T
         return pd.Series(list(np.argsort(-cosines, axis=1)[:, :OVERLAP].astype(np.int32)))
 
-    placed = checkpointed(nodes.select("node", "vector", F.explode(shards_of("vector")).alias("shard")))
+    placed = nodes.select("node", "vector", "copies", shards_of("vector").alias("shards"))
+    placed = checkpointed(placed.select("*", F.explode("shards").alias("shard")))
 
     def build(shard: pd.DataFrame) -> pd.DataFrame:
         ids = shard.node.to_numpy()
@@ -123,14 +139,19 @@ def find_links(nodes: DataFrame, cosine: float = COSINE) -> DataFrame:
     )
 
     def search(shard: pd.DataFrame) -> pd.DataFrame:
-        ids = shard.node.to_numpy()
+        ids, copies, shards = shard.node.to_numpy(), shard.copies.to_numpy(), np.stack(shard.shards)
         place = {int(x): i for i, x in enumerate(ids)}
         near = [np.array([place[int(x)] for x in own if int(x) in place], int) for own in shard.near]
-        found = np.array(search_shard(np.stack(shard.vector), near, cosine), int).reshape(-1, 2)
-        a, b = ids[found[:, 0]], ids[found[:, 1]]
-        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
+        parent, others = np.arange(len(ids)), np.zeros(len(ids), np.int64)
+        for query, found in search_shard(np.stack(shard.vector), near, cosine):
+            both = np.isin(shards[found], shards[query])
+            first = np.where(both, shards[found], np.iinfo(np.int32).max).min(axis=1)
+            others[query] = copies[found[first == shard.shard.iat[0]]].sum()
+            roots = np.unique(_roots(parent, np.append(found, query)))
+            parent[roots] = roots[0]
+        return pd.DataFrame({"node": ids, "others": others, "root": ids[_roots(parent, np.arange(len(ids)))]})
 
-    return placed.join(graph, "node").groupBy("shard").applyInPandas(search, "a long, b long").distinct()
+    return placed.join(graph, "node").groupBy("shard").applyInPandas(search, "node long, others long, root long")
 
 
 def near_vectors(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
@@ -143,10 +164,10 @@ def near_vectors(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
     nodes = checkpointed(
         vectors.where("vector is not null").groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     )
-    links = checkpointed(find_links(nodes.select("node", "vector"), cosine))
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    linked = both.join(nodes.select(F.col("node").alias("b"), "copies"), "b").groupBy(F.col("a").alias("node")).agg(F.sum("copies").alias("others"))
-    known = nodes.join(linked, "node", "left").join(connected_components(links), "node", "left")
+    found = checkpointed(count_links(nodes, cosine))
+    linked = found.groupBy("node").agg(F.sum("others").alias("others"))
+    components = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
+    known = nodes.join(linked, "node", "left").join(components, "node", "left")
     component = F.coalesce("component", "node", "vec_id")
     n_links = F.coalesce(F.col("copies") - 1 + F.coalesce("others", F.lit(0)), F.lit(0))
     return vectors.join(known, "vector", "left").select(
