@@ -8,17 +8,18 @@ frequent in the corpus last (by a sketch of counts of fixed size over all
 documents), which keeps passages that many documents share out of the way.
 
 Sets that share a first shingle form a tile, divided into bands of similar
-size.  First every set is tried against one other set of its tiles, which
-joins large groups of copies without comparing all their pairs.  Then all
-pairs that are still apart are tried.  Each trial bounds the overlap from
-above by counting bits of hashed bitmaps, and intersects the sorted arrays
-of shingles only where that bound allows a link.
+size.  First every set is tried against the set it shares most tiles with, of
+those that come first in a tile; this joins large groups of copies without
+comparing all their pairs.  Then all pairs that are still apart are tried.
+Each trial bounds the overlap from above by counting bits of hashed bitmaps,
+and intersects the sorted arrays of shingles only where that bound allows a
+link.
 
 Null and empty texts have an empty set and link with nothing.  Extra columns
 are ignored; rows that share a ``doc_id`` keep a row each.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -136,8 +137,8 @@ def links(overlap: int, n_a: int, n_b: int, percent: int = PERCENT) -> bool:
     return 100 * overlap >= percent * (n_a + n_b - overlap)
 
 
-def _shingle_arrays(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """``set``, ``size``, ``bits`` and ``shingles`` of the documents in ``wanted``."""
+def _encoded_sets(docs: DataFrame, wanted: DataFrame, words: int, encode: Callable[[np.ndarray], bytes]) -> DataFrame:
+    """``set``, ``size`` and ``data``, the encoded shingles, of the documents in ``wanted``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,17 +146,22 @@ def _shingle_arrays(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame
             columns = [
                 pa.array([_set_id(s) for s in own], pa.int64()),
                 pa.array([len(s) for s in own], pa.int32()),
-                pa.array([bitmap(s) for s in own], pa.binary()),
-                pa.array([s.tobytes() for s in own], pa.binary()),
+                pa.array([encode(s) for s in own], pa.binary()),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["set", "size", "bits", "shingles"])
+            yield pa.RecordBatch.from_arrays(columns, ["set", "size", "data"])
 
-    chosen = docs.join(wanted, "doc_id", "left_semi").select("doc_id", "text")
-    return chosen.mapInArrow(run, "set long, size int, bits binary, shingles binary")
+    ids = checkpointed(wanted.select("doc_id"))
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    chosen = docs.join(ids, "doc_id", "left_semi").select("doc_id", "text")
+    return chosen.mapInArrow(run, "set long, size int, data binary")
 
 
-def _linked_pairs(pairs: DataFrame, arrays: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs of sets (``a``, ``b``) that link."""
+def _linked_pairs(pairs: DataFrame, bitmaps: DataFrame, docs: DataFrame, first_doc: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of the pairs of sets (``a``, ``b``) that link.
+
+    Only sets whose bitmaps allow a link are read again as whole arrays.
+    """
 
     @F.pandas_udf("boolean")
     def may_link(a: pd.Series, n_a: pd.Series, b: pd.Series, n_b: pd.Series) -> pd.Series:
@@ -171,17 +177,20 @@ def _linked_pairs(pairs: DataFrame, arrays: DataFrame, percent: int) -> DataFram
             out.append(links(int((both[1:] == both[:-1]).sum()), len(x), len(y), percent))
         return pd.Series(out, dtype=bool)
 
-    side = lambda name, *columns: arrays.select(F.col("set").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
+    def side(sets: DataFrame, name: str) -> DataFrame:
+        return sets.select(F.col("set").alias(name), F.col("size").alias(f"size_{name}"), F.col("data").alias(f"data_{name}"))
+
     likely = checkpointed(
-        pairs.join(side("a", "bits", "size"), "a")
-        .join(side("b", "bits", "size"), "b")
-        .where(may_link("bits_a", "size_a", "bits_b", "size_b"))
+        pairs.join(side(bitmaps, "a"), "a")
+        .join(side(bitmaps, "b"), "b")
+        .where(may_link("data_a", "size_a", "data_b", "size_b"))
         .select("a", "b")
     )
     if not likely.take(1):
         return likely
-    with_arrays = likely.join(side("a", "shingles"), "a").join(side("b", "shingles"), "b")
-    return with_arrays.where(do_link("shingles_a", "shingles_b")).select("a", "b")
+    either = likely.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+    arrays = _encoded_sets(docs, first_doc.join(either, "set", "left_semi"), words, np.ndarray.tobytes)
+    return likely.join(side(arrays, "a"), "a").join(side(arrays, "b"), "b").where(do_link("data_a", "data_b")).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -201,13 +210,12 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
 
     wanted = tiles.select("set").distinct()
     first_doc = sets.where("size > 0").groupBy("set").agg(F.min("doc_id").alias("doc_id")).join(wanted, "set", "left_semi")
-    first_doc = checkpointed(first_doc.select("doc_id"))
-    if first_doc.count() <= BROADCAST_IDS:
-        first_doc = F.broadcast(first_doc)
-    arrays = checkpointed(_shingle_arrays(docs, first_doc, words))
+    first_doc = checkpointed(first_doc)
+    bitmaps = checkpointed(_encoded_sets(docs, first_doc, words, bitmap))
 
-    one_each = tiles.where("low < set").groupBy(F.col("set").alias("a")).agg(F.min("low").alias("b"))
-    found = checkpointed(_linked_pairs(one_each, arrays, percent))
+    shared = tiles.where("low < set").groupBy("set", "low").agg(F.count("*").alias("n"))
+    one_each = shared.groupBy(F.col("set").alias("a")).agg(F.max_by("low", F.struct("n", "low")).alias("b"))
+    found = checkpointed(_linked_pairs(one_each, bitmaps, docs, first_doc, words, percent))
     parts = connected_components(found)
 
     band = F.floor(F.log(F.col("size").cast("double")) / F.log(F.lit(100 / percent))).alias("band")
@@ -233,7 +241,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
         .select("a", "b")
         .distinct()
     )
-    parts = connected_components(found.unionByName(_linked_pairs(rest, arrays, percent)))
+    parts = connected_components(found.unionByName(_linked_pairs(rest, bitmaps, docs, first_doc, words, percent)))
 
     group = F.when(F.col("size") > 0, F.coalesce("component", "set"))
     labelled = sets.join(parts.withColumnRenamed("node", "set"), "set", "left").select("doc_id", "size", group.alias("group"))
