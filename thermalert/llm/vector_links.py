@@ -1,14 +1,20 @@
-"""Link nearly equal embedding vectors through a graph built shard by shard.
+"""Link nearly equal embedding vectors: by full comparison where they lie dense, through a graph elsewhere.
 
-Vectors go to the shards of their three nearest cluster centres, so shards
-overlap.  In each shard every vector is joined to near ones that do not lie
+Vectors close to their nearest cluster centre are dense.  They are packed into
+blocks, and all pairs of blocks that are near enough to hold a link are compared
+in full, each pair on its own, so a large group of near copies is spread over
+many tasks and loses no link.  Other vectors are compared with the blocks in
+their reach in the same way.
+
+What is left are links between vectors far from any centre.  These vectors go
+to the shards of their three nearest centres, so shards overlap.  In each shard every vector is joined to near ones that do not lie
 behind one another (robust pruning), and the neighbour lists of all shards are
 united.  Every vector then searches each of its shards: it walks greedily from
 the shard's medoid, and from where it ends expands over all neighbours within
 range.  Each pair found is verified by its cosine in double precision, then
 counted and joined to its group within the shard; pairs are not written out.
 
-The search is approximate: pairs may be missed, none is wrong.  Equal vectors
+Only this search is approximate: pairs may be missed, none is wrong.  Equal vectors
 count as one node, so copies are not expanded into pairs.  Vectors that are
 null, zero, or hold null or non-finite components link with nothing.  Extra
 columns are ignored.
@@ -33,6 +39,10 @@ NEAREST, DEGREE, ALPHA = 48, 16, 1.2
 # Expansion passes through vectors this much beyond the range.
 SLACK = 0.05
 BLOCK = 1_024
+# Vectors within this many times the range of their centre are dense.
+DENSE = 1.5
+# Blocks of dense vectors grow with the table up to this size, so that each vector takes part in fewer pairs of blocks.
+LARGEST_BLOCK = 8_192
 
 
 def cluster_centres(sample: np.ndarray, k: int, turns: int = 5) -> np.ndarray:
@@ -105,13 +115,124 @@ def _roots(parent: np.ndarray, items: np.ndarray) -> np.ndarray:
     return items
 
 
+def _angles(cosines: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(cosines, -1, 1))
+
+
+class DenseBlocks:
+    """Blocks of dense vectors, and which of them may hold links with one another.
+
+    ``cells`` has, by the number of its centre, how many dense vectors a cell
+    holds and the largest angle between them and the centre.  Small neighbouring cells share a block, and large
+    ones are divided into several.
+    """
+
+    def __init__(self, cells: dict[int, tuple[int, float]], centres: np.ndarray, angle: float, block_rows: int):
+        self.place = {cell: i for i, cell in enumerate(cells)}
+        self.centres = centres[list(cells)]
+        sizes = np.array([n for n, _ in cells.values()], int)
+        self.radius = np.array([r for _, r in cells.values()], float)
+        # A little more than the angle, for rounding.
+        self.reach = self.radius + angle + 1e-6
+        self.first, self.parts = np.full(len(cells), -1), np.maximum(1, -(-sizes // block_rows))
+        self.n = 0
+        for start in range(len(cells)):
+            if self.first[start] >= 0:
+                continue
+            self.first[start], rows = self.n, sizes[start]
+            for i in self._near(start) if self.parts[start] == 1 else ():
+                if self.first[i] < 0 and rows + sizes[i] <= block_rows:
+                    self.first[i], rows = self.n, rows + sizes[i]
+            self.n += self.parts[start]
+        partners = [set() for _ in range(self.n)]
+        for i in range(len(cells)):
+            others = self.blocks(self._near(i))
+            for block in self.blocks([i]):
+                partners[block].update(others)
+        self.partners = [sorted(p) for p in partners]
+
+    def _near(self, i: int) -> np.ndarray:
+        """Cells that may link with a cell, nearest first."""
+        angles = _angles(self.centres @ self.centres[i])
+        near = np.flatnonzero(angles <= self.reach[i] + self.radius)
+        return near[np.argsort(angles[near])]
+
+    def blocks(self, cells) -> list[int]:
+        return sorted({int(self.first[i]) + part for i in cells for part in range(self.parts[i])})
+
+    def _task(self, a: int, b: int) -> int:
+        return min(a, b) * self.n + max(a, b)
+
+    def tasks_of_dense(self, cell: int, salt: int) -> list[tuple[int, int]]:
+        """Every pair of blocks that a dense vector takes part in, with its own block."""
+        i = self.place[cell]
+        block = int(self.first[i]) + salt % int(self.parts[i])
+        return [(self._task(block, other), block) for other in self.partners[block]]
+
+    def tasks_of_other(self, vector: np.ndarray, salt: int) -> list[tuple[int, int]]:
+        """For each block in reach of any other vector one of the pairs with that block, and the block as ``-1 - block``."""
+        near = self.blocks(np.flatnonzero(_angles(self.centres @ vector) <= self.reach))
+        return [(self._task(b, self.partners[b][salt % len(self.partners[b])]), -1 - b) for b in near]
+
+
+def compare_blocks(rows: pd.DataFrame, n_blocks: int, cosine: float) -> pd.DataFrame:
+    """Links between the two blocks of a task, and of the other vectors with the block they came for."""
+    ids, copies, vectors = rows.node.to_numpy(), rows.copies.to_numpy(float), np.stack(rows.vector)
+    a, b = divmod(int(rows.task.iat[0]), n_blocks)
+    at = {block: np.flatnonzero(rows.block == block) for block in {a, b, -1 - a, -1 - b}}
+    parent, others = np.arange(len(ids)), np.zeros(len(ids))
+    for left, right in {(a, b), (-1 - a, a), (-1 - b, b)}:
+        theirs = at[right]
+        for start in range(0, len(at[left]) if len(theirs) else 0, BLOCK):
+            ours = at[left][start : start + BLOCK]
+            hit = vectors[ours] @ vectors[theirs].T >= cosine
+            if left == right:
+                hit[np.arange(len(ours)), np.arange(start, start + len(ours))] = False
+            else:
+                others[theirs] += copies[ours] @ hit
+            others[ours] += hit @ copies[theirs]
+            for i in np.flatnonzero(hit.any(axis=1)):
+                roots = np.unique(_roots(parent, np.append(theirs[hit[i]], ours[i])))
+                parent[roots] = roots[0]
+    linked = others > 0
+    roots = ids[_roots(parent, np.arange(len(ids)))]
+    return pd.DataFrame({"node": ids[linked], "others": others[linked].astype(np.int64), "root": roots[linked]})
+
+
+def _dense_links(placed: DataFrame, centres: np.ndarray, n: int, cosine: float) -> DataFrame:
+    """All links that a dense vector has a part in."""
+    cells = placed.where("dense").groupBy("home").agg(F.count("*").alias("n"), F.max("away").alias("away")).orderBy("home")
+    block_rows = min(max(BLOCK, n // 64), LARGEST_BLOCK)
+    blocks = DenseBlocks({r.home: (r.n, r.away) for r in cells.collect()}, centres, float(_angles(cosine)), block_rows)
+    shared, n_blocks = placed.sparkSession.sparkContext.broadcast(blocks), blocks.n
+
+    @F.pandas_udf("array<struct<task: long, block: int>>")
+    def tasks(homes: pd.Series, dense: pd.Series, salts: pd.Series, vectors: pd.Series) -> pd.Series:
+        own = shared.value
+        found = [
+            own.tasks_of_dense(home, salt) if near else own.tasks_of_other(vector, salt)
+            for home, near, salt, vector in zip(homes, dense, salts, vectors, strict=True)
+        ]
+        return pd.Series([[{"task": t, "block": b} for t, b in f] for f in found], dtype=object)
+
+    salt = F.pmod(F.xxhash64("node"), F.lit(1 << 30))
+    sent = placed.select("node", "vector", "copies", F.inline(tasks("home", "dense", salt, "vector")))
+    # The work follows the pairs of blocks, not the bytes, so the number of partitions is given.
+    n_tasks = min(max(1, sum(map(len, blocks.partners))), 16 * placed.sparkSession.sparkContext.defaultParallelism)
+    return (
+        sent.repartition(n_tasks, "task")
+        .groupBy("task")
+        .applyInPandas(lambda rows: compare_blocks(rows, n_blocks, cosine), "node long, others long, root long")
+    )
+
+
 def count_links(nodes: DataFrame, cosine: float = COSINE) -> DataFrame:
-    """Links of each ``node`` by its unit ``vector``, a row for every shard it is in.
+    """Links of each ``node`` by its unit ``vector``, a row for every shard or pair of blocks it has links in.
 
     ``others`` sums the ``copies`` of the nodes it links with, each pair in
-    only one of the shards that both are in.  ``root`` is a node that links
-    lead to, the same for all that are linked within the shard; so a group of
-    near copies takes as many rows as it has members, not as it has pairs.
+    only one of the places that both are in.  ``root`` is a node that links
+    lead to, the same for all that are linked within that place; so pairs are
+    never listed.
     """
     n = nodes.count()
     if n < 2:
@@ -120,13 +241,24 @@ def count_links(nodes: DataFrame, cosine: float = COSINE) -> DataFrame:
     centres = cluster_centres(np.stack(sample.vector), -(-OVERLAP * n // SHARD_ROWS))
     shared = nodes.sparkSession.sparkContext.broadcast(centres)
 
-    @F.pandas_udf("array<int>")
-    def shards_of(vectors: pd.Series) -> pd.Series:
-        cosines = np.stack(vectors) @ shared.value.T
-        return pd.Series(list(np.argsort(-cosines, axis=1)[:, :OVERLAP].astype(np.int32)))
+    @F.pandas_udf("shards array<int>, away double")
+    def place(vectors: pd.Series) -> pd.DataFrame:
+        shards, away = [], []
+        for start in range(0, len(vectors), BLOCK):
+            cosines = np.stack(vectors.iloc[start : start + BLOCK]) @ shared.value.T
+            shards += list(np.argsort(-cosines, axis=1)[:, :OVERLAP].astype(np.int32))
+            away += list(_angles(cosines.max(axis=1)))
+        return pd.DataFrame({"shards": shards, "away": away})
+
+    placed = nodes.select("node", "vector", "copies", place("vector").alias("place")).select("node", "vector", "copies", "place.*")
+    dense = F.col("away") <= DENSE * float(_angles(cosine))
+    placed = checkpointed(placed.withColumns({"home": F.get("shards", F.lit(0)), "dense": dense}))
+    return _dense_links(placed, centres, n, cosine).unionByName(_graph_links(placed.where("not dense"), cosine))
+
 
-    placed = nodes.select("node", "vector", "copies", shards_of("vector").alias("shards"))
-    placed = checkpointed(placed.select("*", F.explode("shards").alias("shard")))
+def _graph_links(nodes: DataFrame, cosine: float) -> DataFrame:
+    """Links that the graphs of the shards lead to."""
+    placed = checkpointed(nodes.select("node", "vector", "copies", "shards", F.explode("shards").alias("shard")))
 
     def build(shard: pd.DataFrame) -> pd.DataFrame:
         ids = shard.node.to_numpy()
