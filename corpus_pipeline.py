@@ -34,8 +34,8 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no passage of the benchmark."""
-    return decontamination.drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
+    """Documents that hold no full window of the benchmark; items shorter than a window remove nothing."""
+    return decontamination.drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"), short_items=False)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -119,8 +119,13 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The documents without any benchmark window."""
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, short_items: bool = True) -> DataFrame:
+    """The documents without any benchmark window; without ``short_items``, only full windows count.
+
+    An item of a word or two occurs in many documents that never saw the benchmark.
+    """
+    if not short_items:
+        benchmark = benchmark.where(F.size(words(F.col("text"))) >= window)
     return docs.join(find_passages(docs, benchmark, window).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
