@@ -19,6 +19,7 @@ from dataclasses import dataclass
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from thermalert.llm.tables import corpus_table
 
@@ -42,11 +43,14 @@ music review|film review|book club|book review|football club|sports news|local m
 science lecture|word dictionary|running club|community forum|photo album|art gallery|about us|contact page|help page
 """,
 }
-# A word must make up this share of all words counted, so the list holds at most a million.
-LEAST_SHARE = 1e-6
 LONGEST_WORD = 24
 
 
+def _names(host: str, path: str) -> list[str]:
+    """The runs of letters in an address, without the top-level domain."""
+    return re.findall("[a-z]+", host.rpartition(".")[0]) + re.findall("[a-z]+", path.lower())
+
+
 @dataclass(frozen=True)
 class UrlModel:
     log_share: dict[str, float]
@@ -73,8 +77,7 @@ class UrlModel:
 
     def score(self, host: str, path: str) -> float:
         """Log odds that the address is to be blocked."""
-        names = re.findall("[a-z]+", host.rpartition(".")[0]) + re.findall("[a-z]+", path.lower())
-        return self.prior + sum(self.log_odds.get(w, 0.0) for name in names for w in self.split(name))
+        return self.prior + sum(self.log_odds.get(w, 0.0) for name in _names(host, path) for w in self.split(name))
 
 
 def address_parts(url: Column) -> tuple[Column, Column]:
@@ -96,19 +99,41 @@ def fitting_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return rule_of
 
 
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def _names_of(hosts: pd.Series, paths: pd.Series) -> pd.Series:
+    return pd.Series([_names(h, p) for h, p in zip(hosts, paths, strict=True)], dtype=object)
+
+
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def _parts_of(names: pd.Series) -> pd.Series:
+    """All parts of a name that can be a word."""
+    ends = lambda name, i: range(i + 1, min(len(name), i + LONGEST_WORD) + 1)
+    return pd.Series([list({n[i:j] for i in range(len(n)) for j in ends(n, i)}) for n in names], dtype=object)
+
+
+def possible_words(pages: DataFrame) -> DataFrame:
+    """Every ``word`` that a division of the names in the addresses of ``pages`` can hold."""
+    names = pages.select(F.explode(_names_of(*address_parts(F.coalesce("url", F.lit(""))))).alias("name")).distinct()
+    return names.select(F.explode(_parts_of("name")).alias("word")).distinct()
+
+
 def fit(pages: DataFrame) -> UrlModel:
-    """Word frequencies from the whole text of all ``pages``, and word scores from the labelled names."""
+    """Word frequencies from the whole text of all ``pages``, and word scores from the labelled names.
+
+    Only words that can occur in the addresses of ``pages`` are listed, each with its full count.
+    """
     names = {label: [n.split() for n in re.split(r"[|\n]+", text) if n.strip()] for label, text in LABELLED.items()}
     plain = F.lower(F.regexp_replace(F.coalesce("html", F.lit("")), "<[^>]*>", " "))
     words = pages.select(F.explode(F.regexp_extract_all(plain, F.lit("[a-z]+"), F.lit(0))).alias("word"))
     counted = words.where(F.length("word") <= LONGEST_WORD).groupBy("word").count()
     total = counted.agg(F.sum("count")).first()[0] or 0
-    counts = Counter({r.word: r["count"] for r in counted.where(F.col("count") >= max(1, total * LEAST_SHARE)).collect()})
+    counts = Counter({r.word: r["count"] for r in counted.join(possible_words(pages), "word", "left_semi").collect()})
     # Labelled words count as fairly frequent ones.
     usual = max(1.0, total / 1000)
-    for word in {w for own in names.values() for n in own for w in n}:
+    labelled = {w for own in names.values() for n in own for w in n}
+    for word in labelled:
         counts[word] += usual
-    everything = sum(counts.values())
+    everything = total + usual * len(labelled)
     seen = {label: Counter(w for n in own for w in n) for label, own in names.items()}
     known = set(seen["block"]) | set(seen["allow"])
     share = lambda label, w: (seen[label][w] + 0.5) / (sum(seen[label].values()) + 0.5 * len(known))
