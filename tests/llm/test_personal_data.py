@@ -52,6 +52,14 @@ def test_context_kinds():
     assert found == {("account", "GB82 WEST 1234 5698 7654 32"), ("login", "joe:secret"), ("account", "X1234567")}
 
 
+def test_whole_identifiers_after_any_spelling():
+    # Invented account data.
+    token = "0123456789abcdef" * 8
+    for cue in ("User ID", "Customer ID", "API key", "tOkEn", "İ Api Key"):
+        text = f"{cue}: {token}, more"
+        assert [(k, text[s:e]) for k, s, e in find_spans(text)] == [("account", token)]
+
+
 def test_long_runs_are_linear():
     assert base("1" * 300_000 + "a" * 300_000 + "@ " + "1." * 100_000) == plain_spans("1." * 3) + [
         ("ip", 600_002 + 8 * i, 600_002 + 8 * i + 7) for i in range(25_000)

@@ -8,7 +8,8 @@ value and validates it, so text far from any anchor costs nothing more.
 Kinds found by shape alone: ``email``, ``ip``, ``card`` (14 to 19 digits that
 pass the Luhn check) and ``phone`` (10 to 15 digits after a plus sign).  Two
 further kinds need context: ``login`` (user name and password inside a web
-address) and ``account`` (the identifier that follows a cue word).
+address) and ``account`` (the whole identifier that follows a cue word in any
+mix of upper and lower case).
 
 Null and empty texts have no spans.  Positions count code points; ends are
 exclusive.  Extra columns of the input are kept.
@@ -35,13 +36,14 @@ SPAN_TYPE = ArrayType(
     StructType().add("kind", StringType()).add("start", IntegerType()).add("end", IntegerType())
 )
 
+_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _DOTTED = re.compile(r"[0-9.]+")
 _DIGIT_CHAIN = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOGIN = re.compile(r"[A-Za-z0-9._~%!$&'*+,;=-]{1,128}:[^\s/@]{1,128}@")
-_AFTER_CUE = re.compile(r"(?: ?(?:no|nr|number)\b\.?)?[ \t]{0,3}[:=#]?[ \t]{0,3}[\"']?([A-Za-z0-9](?:[ -]?[A-Za-z0-9]){5,63})")
+_AFTER_CUE = re.compile(r"(?: ?(?:no|nr|number)\b\.?)?[ \t]{0,3}[:=#]?[ \t]{0,3}[\"']?([A-Za-z0-9]+(?:-[A-Za-z0-9]+)*)")
 _IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}")
 
 
@@ -54,12 +56,17 @@ def _anchors() -> ahocorasick.Automaton:
     found.add_word("+", ("plus", 1))
     found.add_word("://", ("scheme", 3))
     for cue in ACCOUNT_CUES:
-        for form in {cue, cue.upper(), cue.capitalize()}:
-            found.add_word(form, ("cue", len(form)))
+        found.add_word(cue, ("cue", len(cue)))
     found.make_automaton()
     return found
 
 
+def _lowered(text: str) -> str:
+    """``text`` in lower case, with every character at its old position."""
+    lower = text.lower()
+    return lower if len(lower) == len(text) else text.translate(_LOWER)
+
+
 def passes_luhn(digits: str) -> bool:
     """Whether the last digit is the right check digit for the others."""
     total = 0
@@ -98,12 +105,8 @@ def _account(text: str, at: int) -> tuple[str, int, int] | None:
     start = m.start(1)
     if (iban := _IBAN.match(text, start)) and is_iban(iban[0]):
         return ("account", start, iban.end())
-    end = start
-    while end < m.end(1) and text[end] != " ":
-        end += 1
-    value = text[start:end]
-    if len(value) >= 6 and sum(c.isdigit() for c in value) >= 4:
-        return ("account", start, end)
+    if len(m[1]) >= 6 and sum(c.isdigit() for c in m[1]) >= 4:
+        return ("account", start, m.end(1))
     return None
 
 
@@ -113,7 +116,7 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
         return []
     spans = []
     email_end = dotted_end = chain_end = 0
-    for last, (anchor, length) in _anchors().iter(text):
+    for last, (anchor, length) in _anchors().iter(_lowered(text)):
         if anchor == "digit":
             if last >= dotted_end and (m := _DOTTED.match(text, last)):
                 dotted_end = m.end()
