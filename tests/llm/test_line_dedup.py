@@ -45,6 +45,13 @@ def test_equals_brute_force(spark, rows, broadcast_keys, monkeypatch):
     assert drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_rows_with_one_id_and_different_texts(spark):
+    line = "a line that three documents repeat"
+    rows = [(1, f"{line}\nonly here"), (1, f"another text\n{line}"), (2, line)]
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, got.collect())) == [(1, "another text"), (1, "only here"), (2, line)]
+
+
 def test_record_is_reversible(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     old, new = docs.where("doc_id < 50"), docs.where("doc_id >= 50")

@@ -200,20 +200,28 @@ def _probe(filters: ShardedFilter):
     return probe
 
 
+_TEXT_HASH = "_text_hash"
+
+
+def _text_hash() -> Column:
+    """Tells apart rows that share a ``doc_id`` but not their text."""
+    return F.xxhash64("text").alias(_TEXT_HASH)
+
+
 def lines_to_drop(docs: DataFrame, repeated: DataFrame, min_length: int = MIN_LENGTH, broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
-    """Per document with any: the positions of its lines that ``repeated`` leaves to another document."""
+    """Per ``doc_id`` and text with any: the positions of the lines that ``repeated`` leaves to another document."""
     n_keys = repeated.count()
-    keys = docs.select("doc_id", line_keys(lines(F.col("text")), min_length).alias("keys"))
+    keys = docs.select("doc_id", _text_hash(), line_keys(lines(F.col("text")), min_length).alias("keys"))
     if n_keys <= broadcast_keys:
         first = F.transform("keys", lambda k: F.coalesce(k["a"], F.lit(0)))
         suspects = keys.withColumn("at", F.explode(_probe(build_filters(repeated, n_keys))(first)))
-        suspects = suspects.select("doc_id", "at", F.get("keys", F.col("at")).alias("key"))
+        suspects = suspects.select("doc_id", _TEXT_HASH, "at", F.get("keys", F.col("at")).alias("key"))
     else:
-        suspects = keys.select("doc_id", F.posexplode("keys").alias("at", "key"))
+        suspects = keys.select("doc_id", _TEXT_HASH, F.posexplode("keys").alias("at", "key"))
     return (
         suspects.join(repeated, "key")
         .where(F.col("doc_id") != F.col("keeper"))
-        .groupBy("doc_id")
+        .groupBy("doc_id", _TEXT_HASH)
         .agg(F.collect_set("at").alias("dropped"))
     )
 
@@ -225,7 +233,7 @@ def with_dropped_lines(docs: DataFrame, min_length: int = MIN_LENGTH, min_docume
     """``docs`` with the positions of the lines that go; null where all stay."""
     repeated = checkpointed(repeated_keys(references(docs, min_length), min_documents))
     dropped = lines_to_drop(docs, repeated, min_length).withColumnRenamed("dropped", _DROPPED)
-    return docs.join(dropped, "doc_id", "left")
+    return docs.withColumn(_TEXT_HASH, _text_hash()).join(dropped, ["doc_id", _TEXT_HASH], "left")
 
 
 def _kept(all_lines: Column) -> Column:
