@@ -56,6 +56,12 @@ def test_equals_brute_force(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_rows_without_id_stay(spark):
+    rows = [(None, "one two three four five six"), (None, None), (3, "one two three four five six"), (4, "one two three four five six")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [(0, ""), (0, rows[0][1]), (3, rows[2][1])]
+
+
 def test_bitmaps_bound_the_overlap():
     rng = np.random.default_rng(2)
     for _ in range(300):

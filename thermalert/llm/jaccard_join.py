@@ -252,9 +252,10 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """``docs`` with one document of each group, the one with the smallest ``doc_id``."""
-    kept = near_duplicates(docs, words, percent).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """``docs`` with one document of each group, the one with the smallest ``doc_id``; rows with a null ``doc_id`` all stay."""
+    stays = F.max(F.col("doc_id") == F.col("component_id"))
+    gone = near_duplicates(docs, words, percent).groupBy("doc_id").agg(stays.alias("stays")).where("not stays")
+    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
