@@ -1,4 +1,6 @@
-from thermalert.llm.licences import NOTICES, document_licences, find_notices, with_licences
+import textwrap
+
+from thermalert.llm.licences import KNOWN, NOTICES, document_licences, find_notices, with_licences
 
 
 def test_wording_decides():
@@ -11,10 +13,21 @@ def test_wording_decides():
     assert find_notices("A driving licence is needed to rent a car in most places.") == []
 
 
+def test_texts_headers_and_tags():
+    for name, text in KNOWN:
+        wrapped = "\n".join(f" * {line}" for line in textwrap.wrap(text, 60, break_on_hyphens=False))
+        assert [(f[0], f[1], f[3]) for f in find_notices(f"/* Words.\n{wrapped}\n */ code")] == [(1, name, True)]
+    assert [f[:2] for f in find_notices("# SPDX-License-Identifier: MIT\n\n// SPDX-License-Identifier: (MIT OR Apache-2.0)")] == [
+        (0, "MIT"), (2, "(MIT OR Apache-2.0)"),
+    ]
+    notices = "Released under the MIT License.\nAll rights reserved.\nAll rights reserved."
+    assert [f[:2] for f in find_notices(notices)] == [(0, "MIT"), *((i, "LicenseRef-All-Rights-Reserved") for i in (1, 2))]
+
+
 def test_every_notice_of_the_table(spark, sf01):
     found = document_licences(spark, sf01)
     lines = spark.read.parquet(f"{sf01}/documents.parquet").selectExpr("explode(split(text, '\\n')) as line")
-    assert found.count() == lines.where("line rlike '(?i)licensed? ' or line rlike 'License'").count() > 0
+    assert found.count() == lines.where("line rlike '(?i)licensed? ' or line rlike 'License' or line rlike 'All rights reserved'").count() > 0
     assert found.where("not exact").count() == 0
 
 

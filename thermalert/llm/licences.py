@@ -1,16 +1,24 @@
 """Find licence notices in texts by how well known notices help to compress them.
 
-Lines with a licence cue are candidates.  Each is compressed with every known
-notice in turn as a raw zstandard dictionary; the notice that saves most
-against compression without one is the likely licence.  The saving only
-ranks: a word-by-word comparison confirms the winner and lists every word that
-differs, so that version 2 is not taken for version 3.
-
-Null and empty texts hold no notice.  Every line is read in full; repeated
-lines are reported as often as they occur.
+Known are one-line notices, titles, file headers and licence texts; of the
+longest licences, the title and the opening words.  A text is read as one row
+of words, so a notice may run over any number of lines and comment marks.
+
+Around each licence cue, the known notices that have the cue beside the same
+word are laid over the text.  A word-by-word comparison confirms them and lists
+every word that differs.  The passage is then compressed with each confirmed
+notice as a raw zstandard dictionary; of those that save most, the one with most
+words in common is the licence, so that version 2 is not taken for version 3.
+Tags with an SPDX identifier are read as they stand.
+
+Null and empty texts hold no notice.  Every text is read in full; repeated
+notices are reported as often as they occur, a title and the text below it as
+two.
 """
 
 import re
+from bisect import bisect_right
+from collections import defaultdict
 from difflib import SequenceMatcher
 from functools import cache
 
@@ -38,11 +46,69 @@ NOTICES = {
     "CC-BY-ND-4.0": "Licensed under CC BY-ND 4.0.",
     "CC0-1.0": "To the extent possible under law, the author has waived all copyright.",
 }
+_GNU = {"GPL": "GNU General Public License", "LGPL": "GNU Lesser General Public License", "AGPL": "GNU Affero General Public License"}
+_GNU_TITLES = {
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+}
+_BSD_2 = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
+conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this
+list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."""
+_BSD_3 = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+products derived from this software without specific prior written permission."""
+_BSD_END = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL,
+EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE,
+DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT
+LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF
+THE POSSIBILITY OF SUCH DAMAGE."""
+
+# Titles, file headers and licence texts.
+TEXTS = [
+    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
+    ("MIT", "MIT License"),
+    ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to
+use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
+Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission notice shall
+be included in all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND,
+EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN
+AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN
+THE SOFTWARE."""),
+    ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+granted, provided that the above copyright notice and this permission notice appear in all copies."""),
+    ("BSD-2-Clause", f"{_BSD_2} {_BSD_END}"),
+    ("BSD-3-Clause", f"{_BSD_2} {_BSD_3} {_BSD_END}"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
+with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable
+law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR
+CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and limitations
+under the License."""),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    *_GNU_TITLES.items(),
+    *((name, f"This work is licensed under the {title}.") for name, title in _GNU.items()),
+    *(
+        (f"{name}-{version}-or-later", f"""is free software: you can redistribute it and/or modify it under the terms of the {title} as
+published by the Free Software Foundation, either version {version.removesuffix(".0")} of the License, or (at your option) any later version.""")
+        for name, version in (("GPL", "2.0"), ("GPL", "3.0"), ("LGPL", "2.1"), ("LGPL", "3.0"), ("AGPL", "3.0"))
+        for title in [_GNU[name]]
+    ),
+]
+KNOWN = [*NOTICES.items(), *TEXTS]
 # A notice is confirmed when at most this share of its words is missing or changed.
 MOST_CHANGED = 0.25
 
-_CUE = re.compile(r"licen[sc]e|copyright|all rights|creative commons|\bCC BY|SPDX", re.I)
-_WORD = re.compile(r"[\w.-]*\w")
+_CUE = re.compile(r"licen[sc]e|copyright|all\s+rights|creative\s+commons|\bCC\s+BY|SPDX", re.I)
+_CUE_WORD = re.compile(r"licen[sc]e|copyright|^(rights|reserved|creative|cc)$")
+_WORD = re.compile(r"\w+(?:[.-]+\w+)*")
+_TAG = re.compile(r"SPDX-License-Identifier:[ \t]*([(\w.+-]*\w[+)]*(?:[ \t]+(?:AND|OR|WITH)[ \t]+[(\w.+-]*\w[+)]*)*)", re.I)
 
 FINDING = T.StructType()
 for _name, _type in (("line", T.IntegerType()), ("licence", T.StringType()), ("saving", T.DoubleType()), ("exact", T.BooleanType()), ("changes", T.StringType())):
@@ -50,22 +116,40 @@ for _name, _type in (("line", T.IntegerType()), ("licence", T.StringType()), ("s
 
 
 @cache
-def _compressors(names: tuple[str, ...]) -> dict[str, zstandard.ZstdCompressor]:
-    raw = lambda text: zstandard.ZstdCompressionDict(text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    return {name: zstandard.ZstdCompressor(level=3, dict_data=raw(NOTICES[name])) for name in names}
+def _notice_words() -> list[list[str]]:
+    return [_WORD.findall(notice.lower()) for _, notice in KNOWN]
+
+
+@cache
+def _cue_pairs() -> dict[tuple[str, str], list[tuple[int, int]]]:
+    """By each two adjoining words with a cue among them: the known notices that hold them, and where."""
+    found = defaultdict(list)
+    for k, own in enumerate(_notice_words()):
+        for i, pair in enumerate(zip(own, own[1:], strict=False)):
+            if any(map(_CUE_WORD.search, pair)):
+                found[pair].append((k, i))
+    return dict(found)
+
+
+@cache
+def _compressor(notice: str | None) -> zstandard.ZstdCompressor:
+    if notice is None:
+        return zstandard.ZstdCompressor(level=3)
+    raw = zstandard.ZstdCompressionDict(notice.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    return zstandard.ZstdCompressor(level=3, dict_data=raw)
+
 
+def saving(notice: str, passage: str) -> float:
+    """The share of a passage's compressed size that a notice saves."""
+    data = passage.lower().encode("utf-8", "replace")
+    return 1 - len(_compressor(notice).compress(data)) / len(_compressor(None).compress(data))
 
-def savings(line: str) -> dict[str, float]:
-    """The share of a line's compressed size that each notice saves, most first."""
-    data = line.lower().encode("utf-8", "replace")
-    alone = len(zstandard.ZstdCompressor(level=3).compress(data))
-    saved = {name: 1 - len(c.compress(data)) / alone for name, c in _compressors(tuple(NOTICES)).items()}
-    return dict(sorted(saved.items(), key=lambda s: -s[1]))
 
+def wording_changes(ours: list[str], theirs: list[str]) -> tuple[int, str, int, int]:
+    """How many words of the notice ``ours`` the text lacks or changes, which, and from where to where it runs.
 
-def wording_changes(notice: str, line: str) -> tuple[int, str]:
-    """How many words of the notice the line lacks or changes, and which: ``-`` only there, ``+`` in their place."""
-    ours, theirs = _WORD.findall(notice.lower()), _WORD.findall(line.lower())
+    ``-`` marks words only in the notice, ``+`` those in their place.
+    """
     parts = SequenceMatcher(None, ours, theirs, autojunk=False).get_opcodes()
     while parts and parts[0][0] == "insert":
         parts.pop(0)
@@ -76,23 +160,44 @@ def wording_changes(notice: str, line: str) -> tuple[int, str]:
         if kind != "equal":
             count += max(b - a, d - c)
             out += [f"-{w}" for w in ours[a:b]] + [f"+{w}" for w in theirs[c:d]]
-    return count, " ".join(out)
+    return count, " ".join(out), parts[0][3], parts[-1][4]
+
+
+def _notice_at(text: str, words: list[str], spans: list[tuple[int, int]], at: int, done: int) -> tuple | None:
+    """The known notice that holds the words at ``at`` and the next, if any; words before ``done`` belong to another."""
+    fits = []
+    for k, i in _cue_pairs().get(tuple(words[at : at + 2]), ()):
+        own = _notice_words()[k]
+        slack = len(own) // 8 + 1
+        start = max(done, at - i - slack)
+        count, changes, first, end = wording_changes(own, words[start : at - i + len(own) + slack])
+        if count <= MOST_CHANGED * len(own) and start + first <= at < start + end:
+            fits.append((k, count, changes, start + first, start + end))
+    if not fits:
+        return None
+    passage = text[spans[min(f[3] for f in fits)][0] : spans[max(f[4] for f in fits) - 1][1]]
+    shares = {f[0]: saving(KNOWN[f[0]][1], passage) for f in fits}
+    # Notices that save about as much differ in a few words only; the wording decides.
+    near = [f for f in fits if shares[f[0]] >= max(shares.values()) - 0.1]
+    k, count, changes, first, end = min(near, key=lambda f: (2 * f[1] - len(_notice_words()[f[0]]), f[1], f[0]))
+    return first, end, KNOWN[k][0], shares[k], count == 0, changes
 
 
 def find_notices(text: str | None) -> list[tuple[int, str, float, bool, str]]:
     """Line number, licence, saving, whether the wording is exact, and the words that differ."""
-    found = []
-    for number, line in enumerate((text or "").split("\n")):
-        if not _CUE.search(line):
-            continue
-        saved = savings(line)
-        best = max(saved.values())
-        # Notices that save about as much differ in a word or two only; the wording decides.
-        near = [(*wording_changes(NOTICES[name], line), -share, name) for name, share in saved.items() if share >= best - 0.1]
-        count, changes, share, name = min(near)
-        if count <= MOST_CHANGED * len(_WORD.findall(NOTICES[name])):
-            found.append((number, name, -share, count == 0, changes))
-    return found
+    if not text or not _CUE.search(text):
+        return []
+    breaks = [m.start() for m in re.finditer("\n", text)]
+    found = [(bisect_right(breaks, m.start()), m[1], saving(m[0], m[0]), True, "") for m in _TAG.finditer(text)]
+    spans = [m.span() for m in _WORD.finditer(text)]
+    words = [text[a:b].lower() for a, b in spans]
+    at = done = 0
+    while at < len(words) - 1:
+        if notice := _notice_at(text, words, spans, at, done):
+            first, done, *rest = notice
+            found.append((bisect_right(breaks, spans[first][0]), *rest))
+        at = max(at + 1, done)
+    return sorted(found, key=lambda f: f[0])
 
 
 @F.pandas_udf(T.ArrayType(FINDING))
