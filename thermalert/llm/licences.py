@@ -1,7 +1,7 @@
 """Find licence notices in texts by how well known notices help to compress them.
 
 Known are one-line notices, titles, file headers and licence texts; of the
-longest licences, the title and the opening words.  A text is read as one row
+longest licences, only the title.  A text is read as one row
 of words, so a notice may run over any number of lines and comment marks.
 
 Around each licence cue, the known notices that have the cue beside the same
