@@ -5,6 +5,8 @@ VARIANT so that a JSON number can be told apart from a quoted one, which
 typed parsing would silently convert.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from thermalert.functions import timeparse
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 _READING_FIELDS = "sensor_id VARIANT, timestamp VARIANT, temperature VARIANT, humidity VARIANT"
 _ALERT_FIELDS = "window VARIANT, t_avg VARIANT, h_avg VARIANT, code VARIANT, message VARIANT"
+# Marks the end of a payload while it is parsed; no payload can know it.
+_END_MARK = uuid.uuid4().hex
 
 
 def payload_text(value: Column) -> Column:
@@ -39,15 +43,29 @@ def variant_double(v: Column) -> Column:
     return F.when(_is_number(_kind(v)), F.try_variant_get(v, "$", "double"))
 
 
+_JSON_STRING = r'"(?:[^"\\]|\\.)*+"'
+_FLAT_VALUE = rf'({_JSON_STRING})|[\[{{](?:[^"\[\]{{}}]|{_JSON_STRING})*+[\]}}]'
+# Nested values are taken out from within, so many levels deep.
+_NESTED_LEVELS = 5
+
+
+def _own_members(payload: Column) -> Column:
+    """The text of a JSON object without the lists and objects in it."""
+    text = F.regexp_replace(payload_text(payload), r"^\s*\{|\}\s*\z", "")
+    for _ in range(_NESTED_LEVELS):
+        text = F.regexp_replace(text, _FLAT_VALUE, "$1")
+    return text
+
+
 def _text_or_number(payload: Column, name: str, v: Column, kind: Column) -> Column:
     """A JSON string unchanged or a JSON number as it is written; null for anything else.
 
     Parsing rewrites numbers such as ``7.0`` and ``1e3``, so these are looked
-    up in the payload: the last number after the field's name that has the
+    up in the payload: the object's last number of that name that has the
     parsed value.
     """
     text = F.try_variant_get(v, "$", "string")
-    written = F.regexp_extract_all(payload_text(payload), F.lit(rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    written = F.regexp_extract_all(_own_members(payload), F.lit(rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
     same = F.filter(written, lambda t: t.try_cast("double") == F.try_variant_get(v, "$", "double"))
     return F.when(kind.isin("STRING", "BIGINT"), text).when(_is_number(kind), F.coalesce(F.try_element_at(same, F.lit(-1)), text))
 
@@ -67,12 +85,15 @@ def _once(df: DataFrame, name: str, expr: Column) -> DataFrame:
 def _parsed(df: DataFrame, value: str, fields: str) -> DataFrame:
     """Parse the payload once into ``_p`` and flag whether it was one JSON object.
 
-    The text is parsed as the only element of a list: the parser stops after
-    one value, so text that follows an object would otherwise go unnoticed.
+    The text is parsed as the first element of a list that ends with a mark:
+    the parser stops after one value, so text that follows an object, or closes the
+    list itself, would otherwise go unnoticed.
     """
-    as_list = F.concat(F.lit("["), payload_text(F.col(value)), F.lit("]"))
-    parsed = _once(df, "_l", F.from_json(as_list, f"ARRAY<STRUCT<{fields.replace(' VARIANT', ': VARIANT')}>>", _PARSE_OPTIONS))
-    only = F.when(F.size("_l") == 1, F.get("_l", F.lit(0)))
+    marked = F.concat(F.lit("["), payload_text(F.col(value)), F.lit(f',{{"_end":"{_END_MARK}"}}]'))
+    element = f"{fields.replace(' VARIANT', ': VARIANT')}, _end: STRING"
+    parsed = _once(df, "_l", F.from_json(marked, f"ARRAY<STRUCT<{element}>>", _PARSE_OPTIONS))
+    ends = (F.size("_l") == 2) & (F.get("_l", F.lit(1))["_end"] == _END_MARK)
+    only = F.when(ends, F.get("_l", F.lit(0)))
     return parsed.withColumn("_p", only).withColumn("is_object", F.col("_p").isNotNull())
 
 

@@ -109,10 +109,20 @@ def key_mismatches(messages: DataFrame) -> DataFrame:
     return keyed.where(mismatch).distinct()
 
 
+def trimmed(text: Column) -> Column:
+    """Text without white space at both ends, no-break spaces included."""
+    return F.regexp_replace(text, r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
+
+
 def normalized_sensor_id(text: Column) -> Column:
     """Id trimmed of white space; an all-digit id loses its leading zeros."""
-    trimmed = F.regexp_replace(text, r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
-    digits_only = trimmed.rlike(r"^[0-9]+$")
-    stripped = F.regexp_replace(trimmed, r"^0+", "")
-    return F.when(digits_only, F.when(stripped == "", F.lit("0")).otherwise(stripped)).otherwise(trimmed)
+    plain = trimmed(text)
+    digits_only = plain.rlike(r"^[0-9]+$")
+    stripped = F.regexp_replace(plain, r"^0+", "")
+    return F.when(digits_only, F.when(stripped == "", F.lit("0")).otherwise(stripped)).otherwise(plain)
+
+
+def plausible(measure: str, limits: tuple[float, float]) -> Column:
+    """A measure, or null where it is missing, NaN or outside its plausible range."""
+    return F.when(F.col(measure).between(*limits), F.col(measure))
 

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thermalert.operators import quality
 from thermalert.operators import rules as rl
-from thermalert.plans import alerting, common, messages
+from thermalert.operators import placements as pl
+from thermalert.plans import alerting, common, messages, placements
+from thermalert.session import checkpointed
 from thermalert.sources.tables import read_messages
 from thermalert.streaming.jobs import Publisher
 
@@ -58,3 +60,23 @@ def load_rules_with_rejects(spark: SparkSession, base_dir: str, rejects_path: st
     text = common.rules_text(spark, base_dir)
     rl.rule_rejects(text).write.mode("overwrite").parquet(rejects_path)
     return rl.valid_rules(text)
+
+
+def publish_building_alerts(
+    spark: SparkSession, base_dir: str, unplaced_path: str, path: str | None = None, publisher: Publisher | None = None
+) -> int:
+    """Publish the alerts of every building; readings of no known building go to ``unplaced_path``.
+
+    Returns the number of alerts published.
+    """
+    placed = checkpointed(placements.placed_readings(spark, base_dir))
+    placed.where("building is null").write.mode("overwrite").parquet(unplaced_path)
+    return _write_values(placements.building_alerts(placed, common.rules(spark, base_dir)), path, publisher)
+
+
+def repair_register(spark: SparkSession, base_dir: str, never_counting_path: str) -> DataFrame:
+    """The placement history; placements that never count go to ``never_counting_path``."""
+    register = common.table(spark, base_dir, placements.REGISTER)
+    history = checkpointed(pl.placement_history(register))
+    pl.never_counting(register, history).write.mode("overwrite").parquet(never_counting_path)
+    return history

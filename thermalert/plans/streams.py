@@ -17,7 +17,7 @@ from thermalert.operators import events as ev
 from thermalert.plans import common
 from thermalert.session import new_run_dir, session_settings, shuffle_partitions, stateful_partitions
 from thermalert.sources.tables import estimated_bytes, stream_folder, stream_messages, stream_table, table_path
-from thermalert.streaming import jobs, replay, sinks, tables
+from thermalert.streaming import jobs, notifications, replay, sinks, tables
 
 ALERT_VALUE_SCHEMA = T.StructType([*schemas.ALERTS.fields, T.StructField("value", T.StringType())])
 WINDOW_SCHEMA = T.StructType(
@@ -99,6 +99,15 @@ def sensor_window_alerts_stream(spark: SparkSession, base_dir: str) -> DataFrame
     return sinks.read_output(spark, f"{run}/alerts", schema)
 
 
+def alert_notifications_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streaming notifications: one when an alert has set in and one when it is over."""
+    run = new_run_dir(spark, "alert_notifications_stream")
+    messages = stream_messages(spark, base_dir, common.READINGS_TOPIC)
+    with _sized(spark, base_dir, common.READINGS_TOPIC):
+        notifications.notification_job(messages, common.rules(spark, base_dir), f"{run}/changes", f"{run}/checkpoint")
+    return sinks.read_output(spark, f"{run}/changes", T.StructType.fromDDL(notifications.CHANGES))
+
+
 def hourly_alert_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streaming rollup of alerts per UTC hour and code, each hour once."""
     run = new_run_dir(spark, "hourly_alert_counts_stream")
