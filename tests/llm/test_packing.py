@@ -61,3 +61,11 @@ def test_round_trip(spark, monkeypatch):
         used, padding = used + n, padding + (1024 - n if n & (n - 1) else 0)
     assert padding < 0.02 * used
     assert pack_documents(docs.limit(0)).count() == 0
+
+
+def test_long_runs_of_white_space():
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    for space in " \n\t":
+        text = f"Before{space * 1_000_000}after."
+        assert packing.token_ids(text, folder).tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]

@@ -30,12 +30,15 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 from thermalert.llm.tables import corpus_table
 
 SEQUENCE_TOKENS = 1024
 CLOSING_ID = 0
 VOCABULARY = "byte_bpe_50k.tiktoken"
+# The same vocabulary for a slower library that takes any text.
+ANY_TEXT_VOCABULARY = "byte_bpe_50k.json"
 SPECIAL = {"<|endoftext|>": 50256}
 
 # What a cut costs, in tokens of padding.
@@ -60,9 +63,18 @@ def vocabulary(folder: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL), ends
 
 
+@cache
+def any_text_tokenizer(folder: str) -> Tokenizer:
+    return Tokenizer.from_file(os.path.join(folder, ANY_TEXT_VOCABULARY))
+
+
 def token_ids(text: str | None, folder: str) -> np.ndarray:
     """The ids of a text and the closing id."""
-    ids = vocabulary(folder)[0].encode_to_numpy(text or "", allowed_special="all")
+    try:
+        ids = vocabulary(folder)[0].encode_to_numpy(text or "", allowed_special="all")
+    except ValueError:
+        # Very long runs of white space are too much for the fast library's pattern.
+        ids = any_text_tokenizer(folder).encode(text, add_special_tokens=False).ids
     return np.append(ids, CLOSING_ID).astype("<u4")
 
 
