@@ -1,9 +1,10 @@
 import re
+from hashlib import sha256
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from thermalert.llm.personal_data import BASE_KINDS, find_spans, passes_luhn, with_personal_data
+from thermalert.llm.personal_data import BASE_KINDS, document_personal_data, find_spans, passes_luhn, with_personal_data
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -60,6 +61,27 @@ def test_whole_identifiers_after_any_spelling():
         assert [(k, text[s:e]) for k, s, e in find_spans(text)] == [("account", token)]
 
 
+def test_keys_with_underscores_and_few_digits():
+    # Invented keys and accounts.
+    keys = {"API key: ": "sk_test_4aB39HxLyj", "token: ": "ghx_16C7e42F292c69", "Account number is ": "12345678", "token=": "abcdefghij_klmnopq7"}
+    for cue, key in keys.items():
+        text = f"The {cue}{key}. And more"
+        assert [(k, text[s:e]) for k, s, e in find_spans(text)] == [("account", key)]
+    long_login = f"https://{'u' * 500}:{'p' * 500}@example.org"
+    assert ("login", 8, 1009) in find_spans(long_login)
+    assert find_spans("token of thanks, account is closed, the api key was lost") == []
+
+
+def test_counts_and_digest_of_documents(spark, sf001):
+    found = {r.doc_id: r for r in document_personal_data(spark, sf001).collect()}
+    for row in spark.read.parquet(f"{sf001}/documents.parquet").collect():
+        own, got = plain_spans(row.text or ""), found.pop(row.doc_id)
+        assert [got[f"n_{kind}"] for kind in BASE_KINDS] == [sum(s[0] == kind for s in own) for kind in BASE_KINDS]
+        assert got.base_sha256 == sha256(",".join(f"{k}:{s}:{e}" for k, s, e in own).encode()).hexdigest()
+        assert got.n_all == len(find_spans(row.text)) >= len(own)
+    assert not found
+
+
 def test_long_runs_are_linear():
     assert base("1" * 300_000 + "a" * 300_000 + "@ " + "1." * 100_000) == plain_spans("1." * 3) + [
         ("ip", 600_002 + 8 * i, 600_002 + 8 * i + 7) for i in range(25_000)

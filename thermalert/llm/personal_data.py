@@ -32,6 +32,9 @@ KINDS = (*BASE_KINDS, "login", "account")
 # Words that announce an identifier of a person or of an account.
 ACCOUNT_CUES = ("iban", "account", "acct", "ssn", "passport", "customer id", "user id", "token", "api key", "api_key")
 
+# An identifier of so many characters needs only one digit.
+LONG_IDENTIFIER = 16
+
 SPAN_TYPE = ArrayType(
     StructType().add("kind", StringType()).add("start", IntegerType()).add("end", IntegerType())
 )
@@ -42,8 +45,8 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _DOTTED = re.compile(r"[0-9.]+")
 _DIGIT_CHAIN = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_LOGIN = re.compile(r"[A-Za-z0-9._~%!$&'*+,;=-]{1,128}:[^\s/@]{1,128}@")
-_AFTER_CUE = re.compile(r"(?: ?(?:no|nr|number)\b\.?)?[ \t]{0,3}[:=#]?[ \t]{0,3}[\"']?([A-Za-z0-9]+(?:-[A-Za-z0-9]+)*)")
+_LOGIN = re.compile(r"[A-Za-z0-9._~%!$&'*+,;=-]++:[^\s/@]++@")
+_AFTER_CUE = re.compile(r"(?: ?(?:no|nr|number)\b\.?)?[ \t]{0,3}(?:[:=#]|(?:is|was)\b)?[ \t]{0,3}[\"']?([A-Za-z0-9]+(?:[-_]+[A-Za-z0-9]+)*)")
 _IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}")
 
 
@@ -99,13 +102,14 @@ def _addresses(text: str, start: int, end: int) -> list[tuple[str, int, int]]:
 
 
 def _account(text: str, at: int) -> tuple[str, int, int] | None:
-    """The identifier right after a cue word: an IBAN, or one word with at least four digits."""
+    """The identifier right after a cue word: an IBAN, one word with at least four digits, or a long one with any."""
     if not (m := _AFTER_CUE.match(text, at)):
         return None
     start = m.start(1)
     if (iban := _IBAN.match(text, start)) and is_iban(iban[0]):
         return ("account", start, iban.end())
-    if len(m[1]) >= 6 and sum(c.isdigit() for c in m[1]) >= 4:
+    n_digits = sum(c.isdigit() for c in m[1])
+    if (len(m[1]) >= 6 and n_digits >= 4) or (len(m[1]) >= LONG_IDENTIFIER and n_digits):
         return ("account", start, m.end(1))
     return None
 
@@ -174,4 +178,5 @@ def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
         *[count(k) for k in BASE_KINDS],
         F.sha2(_joined(F.filter(spans, lambda s: s["kind"].isin(*BASE_KINDS))), 256).alias("base_sha256"),
         _joined(spans).alias("spans"),
+        F.size(spans).cast("long").alias("n_all"),
     )

@@ -14,17 +14,19 @@ the shard's medoid, and from where it ends expands over all neighbours within
 range.  Each pair found is verified by its cosine in double precision, then
 counted and joined to its group within the shard; pairs are not written out.
 
-Only this search is approximate: pairs may be missed, none is wrong.  Equal vectors
+Only this search is approximate: pairs may be missed, none is wrong.  How many are found is
+measured on a sample of the vectors, each compared with all others.  Equal vectors
 count as one node, so copies are not expanded into pairs.  Vectors that are
 null, zero, or hold null or non-finite components link with nothing.  Extra
 columns are ignored.
 """
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermalert.llm.components import connected_components
@@ -45,6 +47,17 @@ DENSE = 1.5
 LARGEST_BLOCK = 8_192
 
 
+# Vectors compared with all others to measure how many links are found, and the least share of links.
+AUDIT_ROWS, LEAST_RECALL = 256, 0.9
+
+
+def bounded_sample(nodes: DataFrame, n: int, rows: int) -> np.ndarray:
+    """About ``rows`` of the ``n`` vectors, picked by their hash where they lie, so no more than these reach the driver."""
+    share = F.pmod(F.xxhash64("node"), F.lit(1 << 30)) < int(min(1.0, rows / n) * (1 << 30))
+    picked = nodes.where(share).select("vector").toPandas().vector
+    return np.stack(picked) if len(picked) else np.stack(nodes.limit(1).toPandas().vector)
+
+
 def cluster_centres(sample: np.ndarray, k: int, turns: int = 5) -> np.ndarray:
     centres = sample[np.random.default_rng(0).choice(len(sample), min(k, len(sample)), replace=False)]
     for _ in range(turns):
@@ -237,8 +250,7 @@ def count_links(nodes: DataFrame, cosine: float = COSINE) -> DataFrame:
     n = nodes.count()
     if n < 2:
         return nodes.select("node", F.lit(0).cast("long").alias("others"), F.col("node").alias("root"))
-    sample = nodes.orderBy(F.xxhash64("node")).limit(SAMPLE_ROWS).select("vector").toPandas()
-    centres = cluster_centres(np.stack(sample.vector), -(-OVERLAP * n // SHARD_ROWS))
+    centres = cluster_centres(bounded_sample(nodes, n, SAMPLE_ROWS), -(-OVERLAP * n // SHARD_ROWS))
     shared = nodes.sparkSession.sparkContext.broadcast(centres)
 
     @F.pandas_udf("shards array<int>, away double")
@@ -286,13 +298,16 @@ def _graph_links(nodes: DataFrame, cosine: float) -> DataFrame:
     return placed.join(graph, "node").groupBy("shard").applyInPandas(search, "node long, others long, root long")
 
 
+def unit_vector(embedding: Column) -> Column:
+    """The vector with length 1; null where it is null, zero or not finite."""
+    values = embedding.cast("array<double>")
+    size = F.sqrt(F.aggregate(values, F.lit(0.0), lambda total, x: total + x * x))
+    return F.when((size > 0) & (size < float("inf")), F.transform(values, lambda x: x / size))
+
+
 def near_vectors(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
     """Per vector: how many others it links with, its group and whether it stands for the group."""
-    values = F.col("embedding").cast("array<double>")
-    size = F.sqrt(F.aggregate(values, F.lit(0.0), lambda total, x: total + x * x))
-    usable = (size > 0) & (size < float("inf"))
-    unit = F.when(usable, F.transform(values, lambda x: x / size))
-    vectors = checkpointed(embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), unit.alias("vector")))
+    vectors = checkpointed(embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), unit_vector(F.col("embedding")).alias("vector")))
     nodes = checkpointed(
         vectors.where("vector is not null").groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     )
@@ -307,6 +322,32 @@ def near_vectors(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
     )
 
 
+def link_recall(embeddings: DataFrame, links: DataFrame, cosine: float = COSINE, rows: int = AUDIT_ROWS) -> float:
+    """The share of links that ``links`` counts, for about ``rows`` vectors compared with all others."""
+    vectors = embeddings.select(F.col("vec_id").alias("node"), unit_vector(F.col("embedding")).alias("vector")).where("vector is not null")
+    share = F.pmod(F.xxhash64("node"), F.lit(1 << 30)) < int(min(1.0, rows / max(1, vectors.count())) * (1 << 30))
+    sample = vectors.where(share).toPandas()
+    if not len(sample):
+        return 1.0
+    ids, chosen = sample.node.to_numpy(), np.stack(sample.vector)
+
+    def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = np.zeros(len(ids), np.int64)
+        for part in parts:
+            for start in range(0, len(part), BLOCK):
+                found += (chosen @ np.stack(part.vector.iloc[start : start + BLOCK]).T >= cosine).sum(axis=1)
+        yield pd.DataFrame({"vec_id": ids, "links": found})
+
+    # Each vector also meets itself.
+    true = vectors.select("vector").mapInPandas(count, "vec_id long, links long").groupBy("vec_id").agg((F.sum("links") - 1).alias("links"))
+    found, whole = true.join(links, "vec_id").agg(F.sum(F.least("links", "n_links")), F.sum("links")).first()
+    return found / whole if whole else 1.0
+
+
 def embedding_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per embedding: its links, its group of near copies and whether it is kept."""
-    return near_vectors(corpus_table(spark, base_dir, "embeddings"))
+    """Per embedding: its links, its group of near copies and whether it is kept; warns if a sample shows many links missed."""
+    embeddings = corpus_table(spark, base_dir, "embeddings")
+    links = checkpointed(near_vectors(embeddings))
+    recall = link_recall(embeddings, links)
+    logging.getLogger(__name__).log(logging.INFO if recall >= LEAST_RECALL else logging.WARNING, "%.3f of the sampled links were found", recall)
+    return links
