@@ -1,5 +1,6 @@
 import textwrap
 
+from thermalert.llm import licences
 from thermalert.llm.licences import KNOWN, NOTICES, document_licences, find_notices, with_licences
 
 
@@ -31,6 +32,26 @@ def test_every_notice_of_the_table(spark, sf01):
     assert found.where("not exact").count() == 0
 
 
+def test_short_forms_and_addresses():
+    forms = {
+        "This page is licensed under a Creative Commons Attribution 4.0 International License": "CC-BY-4.0",
+        "You may use it under the Apache License 2.0 or later": "Apache-2.0",
+        "Licensed under GPLv3": "GPL-3.0",
+        "Licensed under the BSD 3-Clause License": "BSD-3-Clause",
+        "See https://creativecommons.org/licenses/by-sa/4.0/ for details": "CC-BY-SA-4.0",
+    }
+    for text, name in forms.items():
+        assert [f[1] for f in find_notices(f"Some words before.\n{text}. And more words after it.")] == [name]
+
+
+def test_compression_leaves_out_no_notice(spark, sf01, monkeypatch):
+    texts = [r.text for r in spark.read.parquet(f"{sf01}/documents.parquet").where("text rlike '(?i)licen|rights'").collect()]
+    texts += [f"Some words. {' '.join(text.split()[:-1])} changed. " * 2 for _, text in KNOWN]
+    found = [find_notices(text) for text in texts]
+    monkeypatch.setattr(licences, "LEAST_SAVED", -1e9)
+    assert found == [find_notices(text) for text in texts] and sum(map(len, found)) > 100
+
+
 def test_odd_rows(spark):
     df = spark.createDataFrame([(None, "x"), ("", "x"), ("licence " * 50_000, None), ("Released under the MIT License.", "x")], "text string, line string")
     assert sorted(len(r.licences) for r in with_licences(df).collect()) == [0, 0, 0, 1]

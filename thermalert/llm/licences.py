@@ -4,12 +4,13 @@ Known are one-line notices, titles, file headers and licence texts; of the
 longest licences, only the title.  A text is read as one row
 of words, so a notice may run over any number of lines and comment marks.
 
-Around each licence cue, the known notices that have the cue beside the same
-word are laid over the text.  A word-by-word comparison confirms them and lists
-every word that differs.  The passage is then compressed with each confirmed
-notice as a raw zstandard dictionary; of those that save most, the one with most
-words in common is the licence, so that version 2 is not taken for version 3.
-Tags with an SPDX identifier are read as they stand.
+Licence cues that stand close together form a block.  Each block is compressed
+with every known notice as a raw zstandard dictionary.  What a notice saves, against its own
+compressed size, tells how much of it the block holds; the notices that save enough are laid over
+the cues, and a word-by-word comparison confirms them and lists every word that
+differs.  Of confirmed ones that save about as much, the one with most words in common is the
+licence, so that version 2 is not taken for version 3.
+Tags with an SPDX identifier and addresses of licences are read as they stand.
 
 Null and empty texts hold no notice.  Every text is read in full; repeated
 notices are reported as often as they occur, a title and the text below it as
@@ -19,6 +20,7 @@ two.
 import re
 from bisect import bisect_right
 from collections import defaultdict
+from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import cache
 
@@ -46,6 +48,27 @@ NOTICES = {
     "CC-BY-ND-4.0": "Licensed under CC BY-ND 4.0.",
     "CC0-1.0": "To the extent possible under law, the author has waived all copyright.",
 }
+# Short forms that leave out the rest.
+SHORT_FORMS = [
+    ("Apache-2.0", "the Apache License 2.0"),
+    ("Apache-2.0", "Apache 2.0 License"),
+    ("MIT", "Licensed under MIT"),
+    ("MIT", "Licensed under the MIT License"),
+    ("BSD-2-Clause", "BSD 2-Clause License"),
+    ("BSD-3-Clause", "BSD 3-Clause License"),
+    ("GPL-2.0", "Licensed under GPLv2"),
+    ("GPL-3.0", "Licensed under GPLv3"),
+    ("GPL-2.0", "Licensed under the GPLv2"),
+    ("GPL-3.0", "Licensed under the GPLv3"),
+    ("GPL-2.0", "GPL-2.0 License"),
+    ("GPL-3.0", "GPL-3.0 License"),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International License"),
+    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("CC-BY-ND-4.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    ("CC-BY-NC-SA-4.0", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"),
+    ("CC-BY-NC-ND-4.0", "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"),
+]
 _GNU = {"GPL": "GNU General Public License", "LGPL": "GNU Lesser General Public License", "AGPL": "GNU Affero General Public License"}
 _GNU_TITLES = {
     "GPL-2.0": "GNU General Public License Version 2, June 1991",
@@ -101,7 +124,13 @@ published by the Free Software Foundation, either version {version.removesuffix(
         for title in [_GNU[name]]
     ),
 ]
-KNOWN = [*NOTICES.items(), *TEXTS]
+KNOWN = [*NOTICES.items(), *SHORT_FORMS, *TEXTS]
+# Cues at most so many words apart share a block, which has as many words around them and at most so many cues.
+BLOCK_GAP, BLOCK_CUES = 40, 64
+# A notice that saves less than this share of its own compressed size is not in the block.
+LEAST_SAVED = 0.2
+# Bytes that referring to a dictionary costs.
+REFERENCE_COST = 10
 # A notice is confirmed when at most this share of its words is missing or changed.
 MOST_CHANGED = 0.25
 
@@ -110,6 +139,8 @@ _CUE_WORD = re.compile(r"licen[sc]e|copyright|^(rights|reserved|creative|cc)$")
 _WORD = re.compile(r"\w+(?:[.-]+\w+)*")
 _TAG = re.compile(r"SPDX-License-Identifier:[ \t]*([(\w.+-]*\w[+)]*(?:[ \t]+(?:AND|OR|WITH)[ \t]+[(\w.+-]*\w[+)]*)*)", re.I)
 
+_ADDRESS = re.compile(r"creativecommons\.org/licenses/(by(?:-nc)?(?:-sa|-nd)?)/([1-4]\.[0-9])", re.I)
+
 FINDING = T.StructType()
 for _name, _type in (("line", T.IntegerType()), ("licence", T.StringType()), ("saving", T.DoubleType()), ("exact", T.BooleanType()), ("changes", T.StringType())):
     FINDING.add(_name, _type)
@@ -163,10 +194,39 @@ def wording_changes(ours: list[str], theirs: list[str]) -> tuple[int, str, int,
     return count, " ".join(out), parts[0][3], parts[-1][4]
 
 
-def _notice_at(text: str, words: list[str], spans: list[tuple[int, int]], at: int, done: int) -> tuple | None:
-    """The known notice that holds the words at ``at`` and the next, if any; words before ``done`` belong to another."""
+@cache
+def _own_size(notice: str) -> int:
+    return len(_compressor(None).compress(notice.lower().encode()))
+
+
+def likely_notices(block: str) -> set[int]:
+    """The known notices that help enough to compress a block."""
+    data = block.lower().encode("utf-8", "replace")
+    alone = len(_compressor(None).compress(data))
+    return {
+        k for k, (_, notice) in enumerate(KNOWN)
+        if alone - len(_compressor(notice).compress(data)) >= LEAST_SAVED * _own_size(notice) - REFERENCE_COST
+    }
+
+
+def _blocks(cues: list[int]) -> Iterator[list[int]]:
+    """Places of cues that stand close together."""
+    block = cues[:1]
+    for at in cues[1:]:
+        if at - block[-1] > BLOCK_GAP or len(block) == BLOCK_CUES:
+            yield block
+            block = []
+        block.append(at)
+    if block:
+        yield block
+
+
+def _notice_at(text: str, words: list[str], spans: list[tuple[int, int]], at: int, done: int, likely: set[int]) -> tuple | None:
+    """The likely notice that holds the words at ``at`` and the next, if any; words before ``done`` belong to another."""
     fits = []
     for k, i in _cue_pairs().get(tuple(words[at : at + 2]), ()):
+        if k not in likely:
+            continue
         own = _notice_words()[k]
         slack = len(own) // 8 + 1
         start = max(done, at - i - slack)
@@ -189,14 +249,18 @@ def find_notices(text: str | None) -> list[tuple[int, str, float, bool, str]]:
         return []
     breaks = [m.start() for m in re.finditer("\n", text)]
     found = [(bisect_right(breaks, m.start()), m[1], saving(m[0], m[0]), True, "") for m in _TAG.finditer(text)]
+    for m in _ADDRESS.finditer(text):
+        found.append((bisect_right(breaks, m.start()), f"CC-{m[1].upper()}-{m[2]}", saving(m[0], m[0]), True, ""))
     spans = [m.span() for m in _WORD.finditer(text)]
     words = [text[a:b].lower() for a, b in spans]
-    at = done = 0
-    while at < len(words) - 1:
-        if notice := _notice_at(text, words, spans, at, done):
-            first, done, *rest = notice
-            found.append((bisect_right(breaks, spans[first][0]), *rest))
-        at = max(at + 1, done)
+    pairs, done = _cue_pairs(), 0
+    for block in _blocks([at for at, pair in enumerate(zip(words, words[1:], strict=False)) if pair in pairs]):
+        start, end = max(0, block[0] - BLOCK_GAP), min(len(words), block[-1] + BLOCK_GAP)
+        likely = likely_notices(text[spans[start][0] : spans[end - 1][1]])
+        for at in block if likely else ():
+            if at >= done and (notice := _notice_at(text, words, spans, at, done, likely)):
+                first, done, *rest = notice
+                found.append((bisect_right(breaks, spans[first][0]), *rest))
     return sorted(found, key=lambda f: f[0])
 
 
