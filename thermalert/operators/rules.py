@@ -5,6 +5,8 @@ bounds, inclusive.  A missing bound does not constrain; a null mean fails
 every bound on its measure.  Every matching rule fires; there is no priority.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -117,35 +119,71 @@ def any_rule_matches(t_avg: Column, h_avg: Column, bounds: Column) -> Column:
 
 
 def grouped_checked_rules(rules: DataFrame) -> DataFrame:
-    """The grouped rule table, marked for broadcast once its size is checked."""
-    return checked_rules(rule_sets(rules))
+    """The grouped rule table, marked for broadcast; for rule tables of a checked size."""
+    if rules.count() > MAX_BROADCAST_RULES:
+        raise ValueError(f"more than {MAX_BROADCAST_RULES} rules; match them with rule_matcher")
+    return F.broadcast(rule_sets(rules))
 
 
-def match_rule_sets(
-    windows: DataFrame, sets: DataFrame, keys: tuple[str, ...] = (), keep: tuple[str, ...] = ()
-) -> DataFrame:
-    """Alerts from windows and a grouped rule table (``grouped_checked_rules``)."""
+def _match_sets(windows: DataFrame, sets: DataFrame, columns: list[str]) -> DataFrame:
     r = sets.select(
         F.col("code").alias("r_code"), F.col("message").alias("r_message"), F.col("bounds").alias("r_bounds")
     )
     joined = windows.join(r, any_rule_matches(F.col("t_avg"), F.col("h_avg"), F.col("r_bounds")), "inner")
-    return joined.select(
-        *keys,
-        *keep,
-        "window_start",
-        "window_end",
-        "t_avg",
-        "h_avg",
-        F.col("r_code").alias("code"),
-        F.col("r_message").alias("message"),
-    )
+    return joined.select(*columns, F.col("r_code").alias("code"), F.col("r_message").alias("message"))
 
 
-def match_rules(windows: DataFrame, rules: DataFrame, keys: tuple[str, ...] = (), keep: tuple[str, ...] = ()) -> DataFrame:
-    """Alerts: one row per (window, code, message) whose rule fires.
+# The grid in which large rule tables are looked up: lowest value, width and number of cells of each measure.
+# Whatever lies beyond belongs to the outermost cells; a missing mean has a cell of its own.
+TEMPERATURE_CELLS = (-20.0, 2.0, 40)
+HUMIDITY_CELLS = (0.0, 5.0, 20)
+NO_MEAN = -1
+
+
+def _cell(value: Column, cells: tuple[float, float, int]) -> Column:
+    low, width, n = cells
+    inner = F.greatest(F.lit(0), F.least(F.lit(n - 1), F.floor((value - low) / width)))
+    return F.when(value.isNotNull(), inner.cast("int"))
+
 
-    A range join: the grouped rule table is broadcast (its size is checked
-    first) and the windows stream past it, so no window is shuffled for
-    matching.  Works on batch and streaming windows alike.
+def _covered(lo: Column, hi: Column, cells: tuple[float, float, int]) -> Column:
+    """All cells in which a value can lie within the bounds."""
+    first, last = F.coalesce(_cell(lo, cells), F.lit(0)), F.coalesce(_cell(hi, cells), F.lit(cells[2] - 1))
+    unbounded = F.when(lo.isNull() & hi.isNull(), F.array(F.lit(NO_MEAN))).otherwise(F.array().cast("array<int>"))
+    return F.concat(F.sequence(first, last), unbounded)
+
+
+def _match_by_grid(windows: DataFrame, rules: DataFrame, columns: list[str]) -> DataFrame:
+    """Alerts by looking up each window's cell among the cells that rules cover."""
+    indexed = (
+        rules.withColumnsRenamed({c: f"r_{c}" for c in (*BOUND_COLUMNS, "code", "message")})
+        .withColumn("t_cell", F.explode(_covered(F.col("r_temperature_min"), F.col("r_temperature_max"), TEMPERATURE_CELLS)))
+        .withColumn("h_cell", F.explode(_covered(F.col("r_humidity_min"), F.col("r_humidity_max"), HUMIDITY_CELLS)))
+    )
+    t_cell = F.coalesce(_cell(F.col("t_avg"), TEMPERATURE_CELLS), F.lit(NO_MEAN))
+    h_cell = F.coalesce(_cell(F.col("h_avg"), HUMIDITY_CELLS), F.lit(NO_MEAN))
+    candidates = windows.withColumns({"t_cell": t_cell, "h_cell": h_cell}).join(indexed, ["t_cell", "h_cell"])
+    matching = candidates.where(rule_matches(F.col("t_avg"), F.col("h_avg"), "r_"))
+    return matching.select(*columns, F.col("r_code").alias("code"), F.col("r_message").alias("message")).distinct()
+
+
+def rule_matcher(
+    rules: DataFrame, keys: tuple[str, ...] = (), keep: tuple[str, ...] = (), max_broadcast: int = MAX_BROADCAST_RULES
+) -> Callable[[DataFrame], DataFrame]:
+    """A function from windows to their alerts: one row per (window, code, message) whose rule fires.
+
+    Up to ``max_broadcast`` rules go to every task, grouped by alert, and the windows stream
+    past them; this works on batch and streaming windows alike.  More rules are
+    indexed by the cells of a grid over both measures, and windows and rules are
+    joined by cell; this is for batches, as an alert that several rules raise is merged after.
     """
-    return match_rule_sets(windows, grouped_checked_rules(rules), keys, keep)
+    columns = [*keys, *keep, "window_start", "window_end", "t_avg", "h_avg"]
+    if rules.count() <= max_broadcast:
+        sets = F.broadcast(rule_sets(rules))
+        return lambda windows: _match_sets(windows, sets, columns)
+    return lambda windows: _match_by_grid(windows, rules, columns)
+
+
+def match_rules(windows: DataFrame, rules: DataFrame, keys: tuple[str, ...] = (), keep: tuple[str, ...] = ()) -> DataFrame:
+    """Alerts of ``windows`` by ``rules``; see ``rule_matcher``."""
+    return rule_matcher(rules, keys, keep)(windows)

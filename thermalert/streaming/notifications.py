@@ -79,7 +79,8 @@ def notification_job(
 
     def notify(batch: DataFrame, batch_id: int) -> None:
         record = F.struct("change", "code", "message", "window_start", "window_end", "t_avg", "h_avg")
-        publisher.publish(batch.select(F.to_json(record, {"timeZone": "UTC"}).alias("value")))
+        values = batch.select(F.to_json(record, {"timeZone": "UTC"}).alias("value"))
+        publisher.publish(values, f"{output} {batch_id}")
         sinks.write_batch(batch, output, batch_id)
 
     with session_settings(messages.sparkSession, STATE_STORE):
