@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from thermalert.functions.timeparse import utc_date
 from thermalert.operators.quality import HUMIDITY_RANGE, TEMPERATURE_RANGE, plausible, trimmed
-from thermalert.session import checkpointed
+from thermalert.session import checkpointed, ensure_workers_import_package
 
 PLACEMENT = ["placement_id", "building", "room"]
 # Open bounds, in microseconds since the epoch.
@@ -92,6 +92,7 @@ def placement_history(register: DataFrame) -> DataFrame:
     only those open at one time are held in memory.  ``placement_id`` identifies a
     placement: repeated rows count once, and rows without it or ``sensor_id`` are left out.
     """
+    ensure_workers_import_package(register.sparkSession)
     fields = F.struct("sensor_id", "valid_from", "valid_to", "building", "room")
     register = register.where("placement_id is not null").groupBy("placement_id").agg(F.min(fields).alias("p")).select("placement_id", "p.*")
     rows = _bounds(register).select("sensor_id", "placement_id", "start", "stop")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from thermalert.functions import codec, timeparse
 from thermalert.operators import alerts as al
+from thermalert.operators import clocks
 from thermalert.operators import messages as msg
 from thermalert.operators import quality
 from thermalert.operators import rules as rl
@@ -206,3 +207,15 @@ def publish_readings(spark: SparkSession, base_dir: str) -> DataFrame:
             "value"
         )
     )
+
+
+def timed_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Decoded readings that name a sensor and a time, with their arrival and cleaned ids."""
+    decoded = common.decoded_readings(spark, base_dir, ("broker_ts",)).where("sensor_id is not null and timestamp is not null")
+    return decoded.withColumn("sensor_id", quality.normalized_sensor_id(F.col("sensor_id")))
+
+
+def clock_repair_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings with times set right where their sensor's clock is off."""
+    readings = timed_readings(spark, base_dir)
+    return clocks.repair_times(readings, clocks.clock_offsets(readings))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermalert.functions import codec
-from thermalert.operators import placements
+from thermalert.operators import calibration, placements
 from thermalert.operators import rules as rl
 from thermalert.operators import windows as win
 from thermalert.operators.messages import READING_FIELDS
@@ -52,3 +52,8 @@ def sensor_register_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 def placement_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The register as one history for each sensor, without overlaps."""
     return placements.placement_history(common.table(spark, base_dir, REGISTER))
+
+
+def sensor_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each sensor reads above or below the other sensors of its building."""
+    return calibration.sensor_offsets(placed_readings(spark, base_dir))

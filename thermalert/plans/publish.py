@@ -6,9 +6,9 @@ result, and returns the rows it wrote.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermalert.operators import quality
-from thermalert.operators import rules as rl
+from thermalert.operators import clocks, quality
 from thermalert.operators import placements as pl
+from thermalert.operators import rules as rl
 from thermalert.plans import alerting, common, messages, placements
 from thermalert.session import checkpointed
 from thermalert.sources.tables import read_messages
@@ -80,3 +80,11 @@ def repair_register(spark: SparkSession, base_dir: str, never_counting_path: str
     history = checkpointed(pl.placement_history(register))
     pl.never_counting(register, history).write.mode("overwrite").parquet(never_counting_path)
     return history
+
+
+def repair_clocks(spark: SparkSession, base_dir: str, clocks_path: str) -> DataFrame:
+    """Readings with repaired times; the sensors whose clocks need setting go to ``clocks_path``."""
+    readings = messages.timed_readings(spark, base_dir)
+    offsets = checkpointed(clocks.clock_offsets(readings))
+    clocks.clocks_to_set(offsets).write.mode("overwrite").parquet(clocks_path)
+    return clocks.repair_times(readings, offsets)
