@@ -37,3 +37,33 @@ def rounded_mean(x: Column, digits: int = 1) -> Column:
 def plain_mean(x: Column) -> Column:
     """Aggregate: unrounded mean of the finite values of ``x``."""
     return F.avg(finite(x))
+
+
+MEAN_PARTS = ("n", "n_exact", "exact", "total")
+
+
+def mean_parts(x: Column, name: str) -> list[Column]:
+    """Aggregates from which ``mean_of_parts`` forms the mean, and which can be added up over groups first."""
+    value = finite(x)
+    exact = value.try_cast(EXACT_DECIMAL)
+    parts = F.count(value), F.count(exact), F.try_sum(exact), F.sum(value)
+    return [part.alias(f"{name}_{kind}") for part, kind in zip(parts, MEAN_PARTS, strict=True)]
+
+
+def added_parts(name: str) -> list[Column]:
+    """Aggregates that add up the parts of several groups; a group whose exact sum is too large leaves none."""
+    added = []
+    for kind in MEAN_PARTS:
+        part = F.col(f"{name}_{kind}")
+        total = F.try_sum(part) if kind == "exact" else F.sum(part)
+        if kind == "exact":
+            total = F.when(F.count_if(part.isNull() & (F.col(f"{name}_n_exact") > 0)) == 0, total)
+        added.append(total.alias(f"{name}_{kind}"))
+    return added
+
+
+def mean_of_parts(n: Column, n_exact: Column, exact: Column, total: Column, digits: int = 1) -> Column:
+    """The mean that ``rounded_mean`` gives for the same values; null without any."""
+    n = F.when(n > 0, n)
+    rounded = F.round(total / n, digits)
+    return F.when(n == n_exact, F.coalesce(F.round(exact / n, digits).cast("double"), rounded)).otherwise(rounded)

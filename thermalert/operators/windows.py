@@ -9,7 +9,7 @@ windows, so the aggregate shuffles only partial sums per window.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermalert.functions.measures import finite, rounded_mean
+from thermalert.functions.measures import MEAN_PARTS, added_parts, finite, mean_of_parts, mean_parts, rounded_mean
 
 DEFAULT_SIZE_SECONDS = 60
 DEFAULT_SLIDE_SECONDS = 30
@@ -87,6 +87,31 @@ def window_means(
     )
 
 
+def pane_means(
+    readings: DataFrame, keys: tuple[str, ...], size_seconds: int, slide_seconds: int, digits: int = 1, ts: str = "timestamp"
+) -> DataFrame:
+    """``window_means`` of a batch for windows that are several slides long.
+
+    Readings are first summed once per pane, the time from one window start to the next;
+    each window then adds up its panes.  So no reading is copied into every window
+    that holds it.
+    """
+    if size_seconds % slide_seconds:
+        raise ValueError("a window must be a whole number of slides long")
+    slide = slide_seconds * 1_000_000
+    pane = (F.unix_micros(ts) - F.pmod(F.unix_micros(ts), F.lit(slide))).alias("pane")
+    rows = readings.where(F.col(ts).isNotNull())
+    panes = rows.groupBy(*keys, pane).agg(*mean_parts(F.col("temperature"), "t"), *mean_parts(F.col("humidity"), "h"))
+    starts = F.transform(F.sequence(F.lit(0), F.lit(size_seconds // slide_seconds - 1)), lambda i: F.col("pane") - i * slide)
+    sums = panes.withColumn("start", F.explode(starts)).groupBy(*keys, "start").agg(*added_parts("t"), *added_parts("h"))
+    return sums.select(
+        *keys,
+        F.timestamp_micros("start").alias("window_start"),
+        F.timestamp_micros(F.col("start") + size_seconds * 1_000_000).alias("window_end"),
+        *[mean_of_parts(*[F.col(f"{m}_{kind}") for kind in MEAN_PARTS], digits).alias(f"{m}_avg") for m in "th"],
+    )
+
+
 def window_extremes(windowed: DataFrame) -> DataFrame:
     """Smallest and largest finite measure per window of ``assign_windows`` output."""
     t = finite(F.col("temperature"))

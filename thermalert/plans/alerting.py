@@ -15,6 +15,7 @@ from thermalert.operators import rules as rl
 from thermalert.operators import windows as win
 from thermalert.operators.alerts import alert_episodes as _episodes
 from thermalert.operators.alerts import codes_per_window, flapping, hits_per_rule
+from thermalert.operators.causes import causing_sensors
 from thermalert.plans import common
 
 ALERT_VALUE_COLUMNS = [*rl.ALERT_COLUMNS, "value"]
@@ -57,8 +58,8 @@ def reading_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     return win.assign_windows(common.decoded_readings(spark, base_dir))
 
 
-def _window_averages(spark: SparkSession, base_dir: str, size: int = 60, slide: int = 30) -> DataFrame:
-    return win.window_means(common.decoded_readings(spark, base_dir), (), size, slide)
+def _window_averages(spark: SparkSession, base_dir: str) -> DataFrame:
+    return win.window_means(common.decoded_readings(spark, base_dir))
 
 
 def window_averages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -95,7 +96,7 @@ def alert_job_batch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def custom_window_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Alerting over five-minute windows sliding by one minute."""
-    windows = _window_averages(spark, base_dir, size=300, slide=60)
+    windows = win.pane_means(common.decoded_readings(spark, base_dir), (), size_seconds=300, slide_seconds=60)
     return rl.match_rules(windows, common.rules(spark, base_dir))
 
 
@@ -152,6 +153,11 @@ def alert_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
     return _episodes(window_alerts(spark, base_dir), step_seconds=win.DEFAULT_SLIDE_SECONDS)
 
 
+def alert_causing_sensors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each alert the sensors without whose readings it would not have fired."""
+    return causing_sensors(common.decoded_readings(spark, base_dir), common.rules(spark, base_dir))
+
+
 def alert_flapping(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rules that fire and clear three or more times within one UTC hour."""
     return flapping(alert_episodes(spark, base_dir))
