@@ -56,6 +56,23 @@ def test_equals_brute_force(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_large_groups_of_near_copies_and_of_similar_texts(spark):
+    # Copies changed little link; those changed more share most of their text and still don't.
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(150)]
+    rows = []
+    for changes in [2] * 200 + [11] * 200 + [5] * 100:
+        words = base.copy()
+        for at in rng.sample(range(150), changes):
+            words[at] = f"x{rng.random()}"
+        rows.append((len(rows), " ".join(words)))
+    sets = {d: plain_set(t) for d, t in rows}
+    pairs = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    want = plain_components(sets, pairs)
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert {r.doc_id: r.component_id for r in got} == want and 100 < len(set(want.values())) < 400
+
+
 def test_rows_without_id_stay(spark):
     rows = [(None, "one two three four five six"), (None, None), (3, "one two three four five six"), (4, "one two three four five six")]
     kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))

@@ -8,9 +8,14 @@ frequent in the corpus last (by a sketch of counts of fixed size over all
 documents), which keeps passages that many documents share out of the way.
 
 Sets that share a first shingle form a tile, divided into bands of similar
-size.  First every set is tried against the set it shares most tiles with, of
-those that come first in a tile; this joins large groups of copies without
-comparing all their pairs.  Then all pairs that are still apart are tried.
+size.  The further back a set has the shingle, the fewer others can follow that
+it shares with the other set; this gives the largest size of a set it can still link with
+by this tile, its reach.  Tiles whose sets are all out of reach are dropped.
+
+First every set is tried against the set it shares most tiles with, of
+those whose shingles are the most frequent of a tile.  That is the text the others were copied
+from, or one near to it, so large groups of copies are joined without
+comparing all their pairs.  Then all pairs within reach that are still apart are tried.
 Each trial bounds the overlap from above by counting bits of hashed bitmaps,
 and intersects the sorted arrays of shingles only where that bound allows a
 link.
@@ -33,7 +38,9 @@ from thermalert.llm.tables import corpus_table
 from thermalert.session import checkpointed
 
 PERCENT = 75
-SKETCH_BITS = 20
+SKETCH_BITS = 22
+# The most that one task counts in a hash range.
+MOST_COUNTED = 65_535
 SLICES = 16
 # Up to this many document ids (16 MB) are broadcast to pick documents without a shuffle of their texts.
 BROADCAST_IDS = 1_000_000
@@ -66,7 +73,7 @@ def _read_sets(docs: DataFrame, words: int) -> DataFrame:
                 counts += np.bincount(np.concatenate(hashed), minlength=len(counts))
             none = pa.nulls(len(batch), pa.int32()), pa.nulls(len(batch), pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.array(ids), *none], names)
-        parts = [part.tobytes() for part in np.split(counts, SLICES)]
+        parts = [part.tobytes() for part in np.split(np.minimum(counts, MOST_COUNTED).astype(np.uint16), SLICES)]
         none = [pa.nulls(SLICES, pa.int64())] * 3
         yield pa.RecordBatch.from_arrays([*none, pa.array(range(SLICES), pa.int32()), pa.array(parts, pa.binary())], names)
 
@@ -78,42 +85,57 @@ def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
         for part, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            sums[part] = sums.get(part, 0) + np.frombuffer(counts, np.int64)
+            sums[part] = sums.get(part, 0) + np.frombuffer(counts, np.uint16).astype(np.int64)
     if sums:
-        values = pa.array([s.tobytes() for s in sums.values()], pa.binary())
+        values = pa.array([s.astype(np.float32).tobytes() for s in sums.values()], pa.binary())
         yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int32()), values], ["slice", "counts"])
 
 
 def frequency_levels(sketch: DataFrame) -> np.ndarray:
-    """How frequent the shingles of each hash range are, in half powers of two above the mean."""
+    """How frequent the shingles of each hash range are, in half powers of two.
+
+    Rare shingles fill all ranges about equally.  What lies further above the mean than chance
+    explains, twice its square root, is due to frequent ones; the others have level 0.
+    """
     rows = sketch.repartition(SLICES, "slice").mapInArrow(_add_counts, "slice int, counts binary").collect()
-    counts = np.zeros((SLICES, (1 << SKETCH_BITS) // SLICES))
+    counts = np.zeros((SLICES, (1 << SKETCH_BITS) // SLICES), np.float32)
     for row in rows:
-        counts[row.slice] += np.frombuffer(row.counts, np.int64)
+        counts[row.slice] += np.frombuffer(row.counts, np.float32)
     counts = counts.ravel()
-    return (2 * np.log2(np.maximum(counts / max(counts.mean(), 1), 1))).astype(np.uint8)
+    mean = max(float(counts.mean(dtype=float)), 1.0)
+    excess = (counts - mean) / (2 * np.sqrt(mean))
+    return np.where(excess > 1, 1 + 2 * np.log2(np.maximum(excess, 1)), 0).astype(np.uint8)
 
 
 def _first_shingles(docs: DataFrame, levels: np.ndarray, words: int, percent: int) -> DataFrame:
-    """The shingles of each set that a linked set must share one of."""
+    """The shingles of each set that a linked set must share one of, with the set's reach and how frequent its shingles are.
+
+    Copies within a task count once.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(levels)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in batches:
-            firsts, ids, sizes = [], [], []
+            firsts, ids, sizes, reaches, common = [], [], [], [], []
             for _, own in _sets(batch, words):
-                if len(own):
+                if len(own) and (set_id := _set_id(own)) not in seen:
+                    seen.add(set_id)
                     n = len(own) - -(-percent * len(own) // 100) + 1
-                    order = np.lexsort((own, shared.value[own >> np.uint64(64 - SKETCH_BITS)]))[:n]
+                    frequent = shared.value[own >> np.uint64(64 - SKETCH_BITS)]
+                    order = np.lexsort((own, frequent))[:n]
+                    common.append(1000 * int(frequent.sum()) // len(own))
                     firsts.append(own[order].view(np.int64))
-                    ids.append(_set_id(own))
+                    ids.append(set_id)
                     sizes.append(len(own))
+                    reaches.append((len(own) - np.arange(n)) * (100 + percent) // percent - len(own))
             if firsts:
                 n = [len(f) for f in firsts]
-                columns = np.concatenate(firsts), np.repeat(ids, n), np.repeat(np.array(sizes, np.int32), n)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["shingle", "set", "size"])
+                per_set = [np.repeat(c, n).astype(np.int32) for c in (sizes, common)]
+                columns = [np.concatenate(firsts), np.repeat(ids, n), *per_set, np.concatenate(reaches).astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["shingle", "set", "size", "common", "reach"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "shingle long, set long, size int")
+    return docs.select("doc_id", "text").mapInArrow(run, "shingle long, set long, size int, common int, reach int")
 
 
 def bitmap(shingles: np.ndarray) -> bytes:
@@ -199,12 +221,17 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     levels = frequency_levels(read.where("slice is not null").select("slice", "counts"))
     sets = read.where("slice is null").select("doc_id", "size", "set")
 
+    # Of two sets that link by a tile, the smaller one reaches beyond its own size.
     tile = Window.partitionBy("shingle")
+    most_common = F.max(F.struct("common", "set")).over(tile)["set"]
     tiles = checkpointed(
         _first_shingles(docs, levels, words, percent)
-        .withColumns({"low": F.min("set").over(tile), "high": F.max("set").over(tile)})
-        .where("low < high")
-        .select("shingle", "set", "size", "low")
+        .withColumns({
+            "first": F.min("set").over(tile), "last": F.max("set").over(tile),
+            "centre": most_common, "reaches": F.max(F.expr("reach >= size")).over(tile),
+        })
+        .where("first < last and reaches")
+        .select("shingle", "set", "size", "reach", "centre")
         .distinct()
     )
 
@@ -213,31 +240,39 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     first_doc = checkpointed(first_doc)
     bitmaps = checkpointed(_encoded_sets(docs, first_doc, words, bitmap))
 
-    shared = tiles.where("low < set").groupBy("set", "low").agg(F.count("*").alias("n"))
-    one_each = shared.groupBy(F.col("set").alias("a")).agg(F.max_by("low", F.struct("n", "low")).alias("b"))
+    shared = tiles.where("centre != set").groupBy("set", "centre").agg(F.count("*").alias("n"))
+    one_each = shared.groupBy(F.col("set").alias("a")).agg(F.max_by("centre", F.struct("n", "centre")).alias("b"))
     found = checkpointed(_linked_pairs(one_each, bitmaps, docs, first_doc, words, percent))
     parts = connected_components(found)
 
     band = F.floor(F.log(F.col("size").cast("double")) / F.log(F.lit(100 / percent))).alias("band")
     grouped = (
-        tiles.select("shingle", "set", "size", band)
+        tiles.select("shingle", "set", "size", "reach", band)
         .join(parts.withColumnRenamed("node", "set"), "set", "left")
         .withColumn("component", F.coalesce("component", "set"))
     )
-    apart = grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    grouped = grouped.join(apart.select("shingle"), "shingle", "left_semi")
-    other = grouped.select(
-        "shingle",
+    # Tiles of the same sets are one: long copies share hundreds of shingles.
+    members = F.struct(F.bit_xor("set"), F.count("*")).alias("tile")
+    apart = grouped.groupBy("shingle").agg(members, F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    grouped = (
+        grouped.join(apart.select("shingle", "tile"), "shingle")
+        .groupBy("tile", "set", "size", "band", "component")
+        .agg(F.max("reach").alias("reach"))
+    )
+    larger = grouped.select(
+        "tile",
         F.col("set").alias("b"),
         F.col("size").alias("size_b"),
+        F.col("reach").alias("reach_b"),
         F.col("component").alias("component_b"),
-        F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)).alias("band"),
+        F.explode(F.array(F.col("band") - 1, F.col("band"))).alias("band"),
     )
     rest = (
-        grouped.withColumnRenamed("set", "a")
-        .join(other, ["shingle", "band"])
-        .where("a < b and component != component_b")
-        .where(F.least("size", "size_b") * 100 >= F.greatest("size", "size_b") * percent)
+        grouped.where("reach >= size")
+        .withColumnRenamed("set", "a")
+        .join(larger, ["tile", "band"])
+        .where("size < size_b or (size = size_b and a < b)")
+        .where("size <= reach_b and size_b <= reach and component != component_b")
         .select("a", "b")
         .distinct()
     )
