@@ -12,6 +12,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
 
     The count is an action on ``df``; use this only for inputs that are cheap
     to evaluate twice, such as a rule file.  Larger inputs are left to the
-    planner, which then shuffles both sides.
+    planner, which shuffles both sides of a join on equal keys and compares all pairs otherwise.
     """
     return F.broadcast(df) if df.count() <= max_rows else df
