@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from thermalert.functions.measures import rounded_mean
 from thermalert.functions.timeparse import hour_start
 from thermalert.operators.quality import HUMIDITY_RANGE, TEMPERATURE_RANGE, plausible
+from thermalert.session import checkpointed
 
 LEAST_OTHERS = 3
 
@@ -44,6 +45,8 @@ def sensor_offsets(placed: DataFrame) -> DataFrame:
         rounded_mean(plausible("temperature", TEMPERATURE_RANGE)).alias("t"),
         rounded_mean(plausible("humidity", HUMIDITY_RANGE)).alias("h"),
     )
+    # The means are ranked, counted and joined for both measures; readings are placed and averaged once.
+    hourly = checkpointed(hourly)
     result = hourly.select("sensor_id").distinct()
     for name in ("t", "h"):
         offsets = deviations(hourly, name).groupBy("sensor_id").agg(
