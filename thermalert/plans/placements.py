@@ -10,6 +10,7 @@ from thermalert.operators import windows as win
 from thermalert.operators.messages import READING_FIELDS
 from thermalert.operators.quality import normalized_sensor_id
 from thermalert.plans import common, messages
+from thermalert.sources.tables import row_count
 
 REGISTER = "sensor_placements"
 
@@ -21,14 +22,19 @@ def all_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return topic.unionByName(files).withColumn("sensor_id", normalized_sensor_id(F.col("sensor_id")))
 
 
+def n_readings(spark: SparkSession, base_dir: str) -> int:
+    """How many rows ``all_readings`` has at most."""
+    return row_count(spark, base_dir, common.READINGS_TOPIC, "sensor_readings")
+
+
 def placed_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """All readings with the placement, building and room their sensor had at that time."""
     return placements.place_readings(all_readings(spark, base_dir), common.table(spark, base_dir, REGISTER))
 
 
-def building_alerts(placed: DataFrame, rules: DataFrame) -> DataFrame:
-    """Alerts of each building's own window means, with the JSON to publish."""
-    windows = win.window_means(placed.where("building is not null"), ("building",))
+def building_alerts(placed: DataFrame, rules: DataFrame, n_placed: int) -> DataFrame:
+    """Alerts of each building's own window means, with the JSON to publish; ``placed`` has up to ``n_placed`` rows."""
+    windows = win.window_means(placed.where("building is not null"), ("building",), n_readings=n_placed)
     alerts = rl.match_rules(windows, rules, ("building",))
     value = codec.encode_alert(*[F.col(c) for c in rl.ALERT_COLUMNS], leading=(("building", F.col("building")),))
     return alerts.withColumn("value", value)
@@ -36,7 +42,7 @@ def building_alerts(placed: DataFrame, rules: DataFrame) -> DataFrame:
 
 def building_alert_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The alerting job run for every building by itself."""
-    return building_alerts(placed_readings(spark, base_dir), common.rules(spark, base_dir))
+    return building_alerts(placed_readings(spark, base_dir), common.rules(spark, base_dir), n_readings(spark, base_dir))
 
 
 def building_climate_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -71,7 +71,8 @@ def publish_building_alerts(
     """
     placed = checkpointed(placements.placed_readings(spark, base_dir))
     placed.where("building is null").write.mode("overwrite").parquet(unplaced_path)
-    return _write_values(placements.building_alerts(placed, common.rules(spark, base_dir)), path, publisher)
+    alerts = placements.building_alerts(placed, common.rules(spark, base_dir), placements.n_readings(spark, base_dir))
+    return _write_values(alerts, path, publisher)
 
 
 def repair_register(spark: SparkSession, base_dir: str, never_counting_path: str) -> DataFrame:
