@@ -7,6 +7,7 @@ from thermalert.functions.measures import EXACT_DECIMAL, MEAN_PARTS, added_parts
 from thermalert.operators import rules as rl
 from thermalert.operators import windows as win
 from thermalert.operators.quality import normalized_sensor_id
+from thermalert.sources.tables import dealt
 
 PARTS = [f"{measure}_{kind}" for measure in "th" for kind in MEAN_PARTS]
 
@@ -21,20 +22,22 @@ def _without_own(name: str) -> Column:
     return rest.cast(EXACT_DECIMAL) if name.endswith("_exact") and "_n_" not in name else rest
 
 
-def causing_sensors(readings: DataFrame, rules: DataFrame) -> DataFrame:
+def causing_sensors(readings: DataFrame, rules: DataFrame, n_readings: int | None = None) -> DataFrame:
     """One row per alert and sensor without whose readings the alert would not have fired.
 
     ``t_rest`` and ``h_rest`` are the window's means without the sensor.  Readings are summed per
     window and sensor; the means of a window, with and without each sensor,
     come from these sums, so readings are never compared with one another.  Readings
-    without a sensor's name count in the means only.
+    without a sensor's name count in the means only.  ``n_readings`` is the size
+    of the batch, by which large ones are dealt to tasks.
     """
     sensor = normalized_sensor_id(F.col("sensor_id"))
     named = readings.withColumn("sensor_id", F.when(sensor != "", sensor))
-    windowed = win.assign_windows(named)
-    own = windowed.groupBy("window_start", "window_end", "sensor_id").agg(
+    windowed = win.assign_windows(named).select("window_start", "window_end", "sensor_id", "temperature", "humidity")
+    own = dealt(windowed, n_readings, "window_start", "window_end", "sensor_id").groupBy("window_start", "window_end", "sensor_id").agg(
         F.count("*").alias("n_readings"), *mean_parts(F.col("temperature"), "t"), *mean_parts(F.col("humidity"), "h")
     )
+    own = dealt(own, n_readings, "window_start")
     whole = own.groupBy("window_start", "window_end").agg(F.sum("n_readings").alias("n_readings"), *added_parts("t"), *added_parts("h"))
     windows = whole.withColumns({"t_avg": _mean("t", F.col), "h_avg": _mean("h", F.col)})
     alerts = rl.match_rules(windows, rules, keep=("n_readings", *PARTS)).withColumnsRenamed({c: f"all_{c}" for c in ("n_readings", *PARTS)})

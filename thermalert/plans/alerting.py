@@ -17,6 +17,7 @@ from thermalert.operators.alerts import alert_episodes as _episodes
 from thermalert.operators.alerts import codes_per_window, flapping, hits_per_rule
 from thermalert.operators.causes import causing_sensors
 from thermalert.plans import common
+from thermalert.sources.tables import row_count
 
 ALERT_VALUE_COLUMNS = [*rl.ALERT_COLUMNS, "value"]
 
@@ -155,7 +156,8 @@ def alert_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def alert_causing_sensors(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each alert the sensors without whose readings it would not have fired."""
-    return causing_sensors(common.decoded_readings(spark, base_dir), common.rules(spark, base_dir))
+    n_readings = row_count(spark, base_dir, common.READINGS_TOPIC)
+    return causing_sensors(common.decoded_readings(spark, base_dir), common.rules(spark, base_dir), n_readings)
 
 
 def alert_flapping(spark: SparkSession, base_dir: str) -> DataFrame:
