@@ -104,7 +104,7 @@ def custom_window_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 def sensor_window_averages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rounded means per sensor and sliding window."""
     readings = common.decoded_readings(spark, base_dir).where(F.col("sensor_id").isNotNull())
-    return win.window_means(readings, ("sensor_id",))
+    return win.window_means(readings, ("sensor_id",), n_readings=row_count(spark, base_dir, common.READINGS_TOPIC))
 
 
 def sensor_window_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
