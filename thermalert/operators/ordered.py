@@ -191,6 +191,27 @@ def segmented_ewma(x: np.ndarray, starts: np.ndarray, alpha: float, carry: float
     return pd.Series(values).groupby(np.cumsum(starts)).ewm(alpha=alpha, adjust=False).mean().to_numpy()
 
 
+def ewma_carries(summary: DataFrame, key: str, decay: float) -> DataFrame:
+    """The true mean before each part of a key whose rows are spread over several partitions, as ``_carry``.
+
+    ``summary`` has one row per key and partition.  Most keys lie in one partition and
+    have nothing to carry, so only those that a partition's edge cuts are
+    chained, however many keys there are.
+    """
+
+    def chain(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_pid").reset_index(drop=True)
+        carries, end = [], None
+        for n, last, x0 in zip(pdf["_n"], pdf["_last"], pdf["_x0"]):
+            carries.append(end)
+            end = last if end is None else last + decay ** int(n) * (end - x0)
+        pdf["_carry"] = pd.Series(carries, dtype="float64")
+        return pdf[[key, "_pid", "_carry"]]
+
+    parts = summary.withColumn("_parts", F.count(F.lit(1)).over(Window.partitionBy(key)))
+    return parts.where(F.col("_parts") > 1).drop("_parts").groupBy(key).applyInPandas(chain, f"{key} string, _pid int, _carry double")
+
+
 def ewma(df: DataFrame, key: str, ts: str, value: str, alpha: float) -> DataFrame:
     """Exponentially weighted mean per key in ``ts`` order: the first value,
     then ``alpha * x + (1 - alpha) * previous``.
@@ -257,17 +278,7 @@ def ewma(df: DataFrame, key: str, ts: str, value: str, alpha: float) -> DataFram
         F.max_by("_local", "_k").alias("_last"),
         F.min_by("_x0", "_k").alias("_x0"),
     )
-
-    def chain(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_pid").reset_index(drop=True)
-        carries, end = [], None
-        for n, last, x0 in zip(pdf["_n"], pdf["_last"], pdf["_x0"]):
-            carries.append(end)
-            end = last if end is None else last + decay ** int(n) * (end - x0)
-        pdf["_carry"] = pd.Series(carries, dtype="float64")
-        return pdf[[key, "_pid", "_carry"]]
-
-    carry = summary.groupBy(key).applyInPandas(chain, f"{key} string, _pid int, _carry double")
+    carry = ewma_carries(summary, key, decay)
     joined = local.join(carry, [key, "_pid"], "left")
     smoothed = F.when(F.col("_carry").isNull(), F.col("_local")).otherwise(
         F.col("_local") + F.pow(F.lit(decay), F.col("_k") + 1) * (F.col("_carry") - F.col("_x0"))
