@@ -13,6 +13,8 @@ from thermalert.plans import common, messages
 from thermalert.sources.tables import row_count
 
 REGISTER = "sensor_placements"
+# The tables that ``all_readings`` brings together.
+READINGS = (common.READINGS_TOPIC, "sensor_readings")
 
 
 def all_readings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -22,11 +24,6 @@ def all_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return topic.unionByName(files).withColumn("sensor_id", normalized_sensor_id(F.col("sensor_id")))
 
 
-def n_readings(spark: SparkSession, base_dir: str) -> int:
-    """How many rows ``all_readings`` has at most."""
-    return row_count(spark, base_dir, common.READINGS_TOPIC, "sensor_readings")
-
-
 def placed_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """All readings with the placement, building and room their sensor had at that time."""
     return placements.place_readings(all_readings(spark, base_dir), common.table(spark, base_dir, REGISTER))
@@ -42,7 +39,8 @@ def building_alerts(placed: DataFrame, rules: DataFrame, n_placed: int) -> DataF
 
 def building_alert_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The alerting job run for every building by itself."""
-    return building_alerts(placed_readings(spark, base_dir), common.rules(spark, base_dir), n_readings(spark, base_dir))
+    n_placed = row_count(spark, base_dir, *READINGS)
+    return building_alerts(placed_readings(spark, base_dir), common.rules(spark, base_dir), n_placed)
 
 
 def building_climate_report(spark: SparkSession, base_dir: str) -> DataFrame:

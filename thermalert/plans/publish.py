@@ -11,7 +11,7 @@ from thermalert.operators import placements as pl
 from thermalert.operators import rules as rl
 from thermalert.plans import alerting, common, messages, placements
 from thermalert.session import checkpointed
-from thermalert.sources.tables import read_messages
+from thermalert.sources.tables import read_messages, row_count
 from thermalert.streaming.jobs import Publisher
 
 
@@ -71,7 +71,7 @@ def publish_building_alerts(
     """
     placed = checkpointed(placements.placed_readings(spark, base_dir))
     placed.where("building is null").write.mode("overwrite").parquet(unplaced_path)
-    alerts = placements.building_alerts(placed, common.rules(spark, base_dir), placements.n_readings(spark, base_dir))
+    alerts = placements.building_alerts(placed, common.rules(spark, base_dir), row_count(spark, base_dir, *placements.READINGS))
     return _write_values(alerts, path, publisher)
 
 
